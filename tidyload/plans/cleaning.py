@@ -120,25 +120,34 @@ def money_sql(c: str) -> str:
     return MONEY_SQL.format(c=c)
 
 
-CLEAN_ACCOUNTS_SQL = f"""
+def clean_accounts_sql(table: str = "bank_accounts", extra: str = "") -> str:
+    """SELECT cleaning ``table`` as clean_accounts does; ``extra`` appends more output columns."""
+    return f"""
 SELECT account_id, customer_id, account_type,
        {money_sql('balance')} AS balance,
        {day_first_date_sql('open_date')} AS open_date,
        {day_first_date_sql('last_activity_date')} AS last_activity_date,
        CASE WHEN upper(credit_card) IN ('Y', 'YES') THEN 'Yes'
             WHEN upper(credit_card) IN ('N', 'NO') THEN 'No' ELSE 'Unknown' END AS credit_card,
-       churn
-FROM bank_accounts
+       churn{extra}
+FROM {table}
 """
 
-CLEAN_TRANSACTIONS_SQL = f"""
+
+def clean_transactions_sql(table: str = "bank_transactions", extra: str = "") -> str:
+    """SELECT cleaning ``table`` as clean_transactions does; ``extra`` appends more output columns."""
+    return f"""
 SELECT transaction_id, account_id,
        translate(transaction_type, '- ', '') AS transaction_type,
        {money_sql('amount')} AS amount,
-       {day_first_date_sql('transaction_date')} AS transaction_date
-FROM bank_transactions
+       {day_first_date_sql('transaction_date')} AS transaction_date{extra}
+FROM {table}
 """
 
+
+CLEAN_ACCOUNTS_SQL = clean_accounts_sql()
+CLEAN_TRANSACTIONS_SQL = clean_transactions_sql()
+
 CLEAN_CUSTOMERS_SQL = """
 WITH labelled AS (
   SELECT customer_id, name,
