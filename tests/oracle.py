@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
@@ -21,6 +22,8 @@ def duckdb_frame(source_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    if isinstance(v, np.ndarray):
+        v = v.tolist()
     if v is None or v is pd.NaT:
         return (0, "")
     if isinstance(v, float):

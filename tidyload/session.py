@@ -31,6 +31,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/tidyload/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def work_database(spark: SparkSession, name: str = "tidyload_work") -> str:
+    """A catalog database whose tables live under the shared root; created when missing."""
+    location = f"{shared_root(spark)}/tidyload/warehouse/{name}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
+    return name
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> None:
     """Set the context's checkpoint folder to ``fallback`` only when the session has none."""
     conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
