@@ -21,6 +21,14 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly inside ``path`` (empty when it does not exist)."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """Names of the data files in a folder written by Spark (markers and hidden files left out)."""
     fs, p = _fs_path(spark, path)
