@@ -32,8 +32,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def work_database(spark: SparkSession, name: str = "tidyload_work") -> str:
-    """A catalog database whose tables live under the shared root; created when missing."""
-    location = f"{shared_root(spark)}/tidyload/warehouse/{name}.db"
+    """A catalog database whose tables live under the shared root; created when missing.
+
+    The location is unique to the application, so a session-scoped catalog never
+    meets table folders left by an earlier application; a persistent catalog
+    keeps the location it first recorded.
+    """
+    app = spark.sparkContext.applicationId
+    location = f"{shared_root(spark)}/tidyload/warehouse/{app}/{name}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
     return name
 
