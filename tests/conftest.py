@@ -1,53 +1 @@
-from __future__ import annotations
-
-import os
-import tempfile
-
-import pytest
-from pyspark.sql import SparkSession
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
-    return root
-
-
-@pytest.fixture(scope="session")
-def scratch() -> str:
-    return tempfile.mkdtemp(prefix="tidyload-tests-")
-
-
-@pytest.fixture(scope="session")
-def spark(scratch):
-    session = (
-        SparkSession.builder.master("local[4]")
-        .appName("tidyload-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-        .config("spark.driver.memory", "4g")
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
-    yield session
-    session.stop()
-
-
-@pytest.fixture(scope="session")
-def sf001() -> str:
-    return os.path.join(data_root(), "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def sf01() -> str:
-    return os.path.join(data_root(), "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def odd() -> str:
-    return os.path.join(data_root(), "odd")
+pytest_plugins = ["session_fixtures"]

@@ -129,23 +129,30 @@ def value_frequency_profile(spark: SparkSession, tables: Mapping[str, DataFrame]
     return reduce(DataFrame.unionByName, parts)
 
 
-def approx_distinct_profile(tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
+def approx_distinct_profile(spark: SparkSession, tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
     """Per table and column: an estimate of the number of distinct non-NULL values.
 
-    HyperLogLog++ sketches (``approx_count_distinct``) are built per task and
-    merged, so the table is scanned once and only small sketches are shuffled.
+    Every column is unpivoted into (table, column, value-as-text) and one
+    HyperLogLog++ sketch (``approx_count_distinct``) is kept per column. Tasks
+    build partial sketches and only those are shuffled, so each table is
+    scanned once and the data never moves. Grouping by column keeps a single
+    sketch buffer in the generated code, however many columns there are.
     ``rsd`` is the relative standard deviation of the estimate.
     """
     parts = []
+    names = []
     for name, df in tables.items():
-        aggs = [F.approx_count_distinct(F.col(c), rsd).alias(f"__d{i}") for i, c in enumerate(df.columns)]
-        wide = df.agg(*aggs)
         pairs = F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"__d{i}").cast("double").alias("distinct_estimate"))
-            for i, c in enumerate(df.columns)
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns
         ])
-        parts.append(wide.select(F.inline(pairs)).select(F.lit(name).alias("table_name"), "column_name", "distinct_estimate"))
-    return reduce(DataFrame.unionByName, parts)
+        parts.append(df.select(F.inline(pairs)).select(F.lit(name).alias("table_name"), "column_name", "value"))
+        names += [(name, c, None) for c in df.columns]
+    # One empty entry per column guarantees a row even for an empty table.
+    empty = spark.createDataFrame(names, "table_name string, column_name string, value string")
+    values = reduce(DataFrame.unionByName, parts).unionByName(empty)
+    return values.groupBy("table_name", "column_name").agg(
+        F.approx_count_distinct("value", rsd).cast("double").alias("distinct_estimate")
+    )
 
 
 def approx_quantiles(

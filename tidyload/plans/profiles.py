@@ -82,7 +82,7 @@ def run_value_frequency_profile(spark: SparkSession, source_dir: str) -> DataFra
 
 def run_approx_distinct_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct non-NULL values of every column of accounts and transactions."""
-    return P.approx_distinct_profile(_tables(spark, source_dir, ["bank_accounts", "bank_transactions"]))
+    return P.approx_distinct_profile(spark, _tables(spark, source_dir, ["bank_accounts", "bank_transactions"]))
 
 
 def run_approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
