@@ -39,29 +39,33 @@ def link_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame
     """Connected components of an undirected graph given as ``src, dst`` text node pairs.
 
     Returns ``node, label`` with the smallest node of each component as label.
+    Each round is one join of the edges with the labels, one grouped minimum
+    and one self-join for pointer jumping; the round's labels carry a changed
+    flag and are checkpointed, so the convergence test reads the checkpoint
+    instead of recomputing the round.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
     for _ in range(max_rounds):
-        # Smallest label among each node's neighbours, combined map-side per node.
-        from_nbrs = (
-            both.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "nl"), "dst")
-            .groupBy(F.col("src").alias("node"))
-            .agg(F.min("nl").alias("nl"))
+        # Each node's candidates: its own label and every neighbour's label; keep the smallest,
+        # and carry the node's own label along to tell whether it changed.
+        offered = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(
+            F.col("src").alias("node"), "label", F.lit(None).cast("string").alias("old")
         )
-        hop = labels.join(from_nbrs, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
+        hop = (
+            offered.unionByName(labels.select("node", "label", F.col("label").alias("old")))
+            .groupBy("node")
+            .agg(F.min("label").alias("label"), F.max("old").alias("old"))
         )
         # Pointer jumping: take the label of the label.
         jumped = hop.join(
             hop.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left"
-        ).select("node", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old"))
-        labels = jumped
-        if changed.isEmpty():
+        ).select("node", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label"), "old")
+        flagged = jumped.select("node", "label", (F.col("label") != F.col("old")).alias("changed")).checkpoint()
+        labels = flagged.select("node", "label")
+        if flagged.filter(F.col("changed")).isEmpty():
             return labels
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
