@@ -64,7 +64,8 @@ def insert_new_keys(stored: DataFrame, incoming: DataFrame, key: str, batch_col:
     running the merge again inserts nothing.
     """
     cols = stored.columns
-    keyed = incoming.filter(F.col(key).isNotNull())
+    # Distinct rows per batch first: repeated rows fold map-side before any join.
+    keyed = incoming.filter(F.col(key).isNotNull()).select(*cols, batch_col).distinct()
     first_batch = keyed.groupBy(key).agg(F.min(batch_col).alias("__first"))
     stored_keys = stored.filter(F.col(key).isNotNull()).select(key).distinct()
     candidates = (
