@@ -44,6 +44,8 @@ JOBS = {
     "delta_change_summary": (merges.run_delta_change_summary, merges.DELTA_CHANGE_SUMMARY_SQL),
     "combine_batches": (merges.run_combine_batches, merges.COMBINE_BATCHES_SQL),
     "quality_report": (quality.run_quality_report, quality.QUALITY_REPORT_SQL),
+    "dormant_accounts": (relations.run_dormant_accounts, relations.DORMANT_ACCOUNTS_SQL),
+    "delta_batch_profile": (profiles.run_delta_batch_profile, profiles.DELTA_BATCH_PROFILE_SQL),
     "csv_sink": (outputs.run_csv_sink, outputs.CSV_SINK_SQL),
     "csv_sink_single": (outputs.run_csv_sink_single, outputs.CSV_SINK_SINGLE_SQL),
     "csv_sink_modes": (outputs.run_csv_sink_modes, outputs.CSV_SINK_MODES_SQL),

@@ -153,6 +153,37 @@ def run_rounded_mean(spark: SparkSession, source_dir: str) -> DataFrame:
     return rounded_mean(read_table(spark, source_dir, "bank_customers"), "age", "mean_age")
 
 
+def batch_profile(df: DataFrame, key: str, batch_col: str = "batch_no", arrived_col: str = "received_at") -> DataFrame:
+    """Per delta batch: arrival time, rows, repeated rows (copies beyond the first) and rows without key.
+
+    Rows are first counted per distinct whole row and batch, so exact repeats fold
+    map-side; the batch totals are then summed from those counts.
+    """
+    entity = [c for c in df.columns if c not in (batch_col, arrived_col)]
+    per_row = df.groupBy(*entity, batch_col).agg(
+        F.count(F.lit(1)).alias("__n"), F.max(arrived_col).alias("__at")
+    )
+    return per_row.groupBy(batch_col).agg(
+        F.max("__at").alias(arrived_col),
+        F.sum("__n").cast("bigint").alias("rows"),
+        F.sum(F.col("__n") - 1).cast("bigint").alias("repeated_rows"),
+        F.sum(F.when(F.col(key).isNull(), F.col("__n")).otherwise(0)).cast("bigint").alias("null_key_rows"),
+    )
+
+
+DELTA_TABLE_KEYS = {"account_deltas": "account_id", "customer_deltas": "customer_id", "transaction_deltas": "transaction_id"}
+
+
+def run_delta_batch_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, exact repeats and rows without key of every arriving batch of the three delta tables."""
+    parts = []
+    for table, key in DELTA_TABLE_KEYS.items():
+        prof = batch_profile(read_table(spark, source_dir, table), key)
+        parts.append(prof.select(F.lit(table).alias("table_name"), F.col("batch_no").cast("int").alias("batch_no"),
+                                 "received_at", "rows", "repeated_rows", "null_key_rows"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the same results, over the tables as views.
 
@@ -234,3 +265,20 @@ IMPUTE_MEAN_SQL = (
 )
 
 ROUNDED_MEAN_SQL = "SELECT CAST(floor(avg(age) + 0.5) AS INTEGER) AS mean_age FROM bank_customers"
+
+
+def _batch_profile_sql(table: str, key: str, cols: list[str]) -> str:
+    entity = ", ".join(cols)
+    return (
+        f"SELECT '{table}' AS table_name, CAST(batch_no AS INTEGER) AS batch_no, max(arrived) AS received_at, "
+        f"sum(n) AS rows, sum(n - 1) AS repeated_rows, sum(CASE WHEN {key} IS NULL THEN n ELSE 0 END) AS null_key_rows "
+        f"FROM (SELECT {entity}, batch_no, count(*) AS n, max(received_at) AS arrived FROM {table} "
+        f"GROUP BY {entity}, batch_no) GROUP BY batch_no"
+    )
+
+
+DELTA_BATCH_PROFILE_SQL = "\nUNION ALL\n".join([
+    _batch_profile_sql("account_deltas", "account_id", S.ACCOUNT_COLUMNS),
+    _batch_profile_sql("customer_deltas", "customer_id", S.CUSTOMER_COLUMNS),
+    _batch_profile_sql("transaction_deltas", "transaction_id", S.TRANSACTION_COLUMNS),
+])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyload import schemas as S
-from tidyload.functions import digits_only, parse_money, trimmed_lower
+from tidyload.functions import digits_only, parse_date, parse_money, trimmed_lower
 from tidyload.operators import relations as R
 from tidyload.operators.clusters import key_clusters
 from tidyload.plans.cleaning import clean_transactions, day_first_date_sql, money_sql
@@ -86,6 +86,37 @@ def run_customer_duplicate_clusters(spark: SparkSession, source_dir: str) -> Dat
     return key_clusters(customers, "customer_id", links)
 
 
+def dormant_accounts(accounts: DataFrame, transactions: DataFrame, max_days: int = 365) -> DataFrame:
+    """Per distinct non-NULL account: last transaction date, days inactive, dormant flag.
+
+    Days are counted back from the latest transaction date of the whole extract
+    (a scalar subquery), so the result does not depend on when the job runs. An
+    account without any dated transaction is dormant with NULL days. Transactions
+    are reduced to one row per account before the join.
+    """
+    day = parse_date("transaction_date")
+    last = (
+        transactions.filter(F.col("account_id").isNotNull())
+        .groupBy("account_id")
+        .agg(F.max(day).alias("last_transaction_date"))
+    )
+    as_of = transactions.agg(F.max(day)).scalar()
+    ids = accounts.filter(F.col("account_id").isNotNull()).select("account_id").distinct()
+    days = F.datediff(as_of, F.col("last_transaction_date"))
+    return ids.join(last, "account_id", "left").select(
+        "account_id",
+        "last_transaction_date",
+        days.cast("int").alias("days_inactive"),
+        F.coalesce(days > max_days, F.lit(True)).alias("dormant"),
+    )
+
+
+def run_dormant_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts with their last transaction date and whether they have been inactive over a year."""
+    return dormant_accounts(read_table(spark, source_dir, "bank_accounts"),
+                            read_table(spark, source_dir, "bank_transactions"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the same results, over the tables as views.
 
@@ -138,3 +169,13 @@ SELECT CAST(date_trunc('month', {day_first_date_sql('transaction_date')}) AS DAT
        sum(CAST({money_sql('amount')} AS DOUBLE)) AS amount_total
 FROM bank_transactions GROUP BY 1, 2
 """
+
+DORMANT_ACCOUNTS_SQL = f"""
+WITH t AS (SELECT account_id, {day_first_date_sql('transaction_date')} AS d FROM bank_transactions),
+last AS (SELECT account_id, max(d) AS last_transaction_date FROM t WHERE account_id IS NOT NULL GROUP BY account_id),
+ids AS (SELECT DISTINCT account_id FROM bank_accounts WHERE account_id IS NOT NULL)
+SELECT ids.account_id, last.last_transaction_date,
+       CAST((SELECT max(d) FROM t) - last.last_transaction_date AS INTEGER) AS days_inactive,
+       coalesce((SELECT max(d) FROM t) - last.last_transaction_date > 365, true) AS dormant
+FROM ids LEFT JOIN last ON ids.account_id = last.account_id
+"""
