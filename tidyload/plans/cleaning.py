@@ -20,7 +20,6 @@ own deduplication, so stored base + deltas need not equal one cleaning of all ro
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidyload import schemas as S
 from tidyload.functions import normalize_category, parse_date, parse_money, strip_chars
