@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RANK = "__rank"
@@ -97,22 +97,18 @@ def classify_changes(
     ranked = base.withColumn(RANK, F.lit(0)).unionByName(
         deltas.select(*cols, F.col(batch_col).cast("int").alias(RANK))
     )
-    # Winner of each key inside each source.
+    # Winner of each key inside each source: one row per (key, source), combined map-side.
     per_source = (
         ranked.filter(F.col(key).isNotNull())
         .groupBy(key, RANK)
         .agg(_winner(ranked, [key, RANK], order).alias("__w"))
     )
+    # The state a batch meets is the winner of the source just below it in rank order.
+    # The window holds one row per source of a key, so its size follows the number of
+    # batches, never the number of rows.
+    previous = F.lag("__w").over(Window.partitionBy(key).orderBy(RANK))
+    state = per_source.select(key, F.col(RANK).alias(batch_col), previous.alias("__w"))
     delta_rows = deltas.groupBy(*cols, batch_col).agg(F.count(F.lit(1)).alias("__n"))
-    pairs = delta_rows.filter(F.col(key).isNotNull()).select(key, batch_col).distinct()
-    # State before batch b: the winner from the latest source ranked below b.
-    state = (
-        pairs.join(per_source, key)
-        .filter(F.col(RANK) < F.col(batch_col))
-        .groupBy(key, batch_col)
-        .agg(F.max(F.struct(F.col(RANK), F.col("__w"))).alias("__s"))
-        .select(key, batch_col, F.col("__s.__w").alias("__w"))
-    )
     joined = delta_rows.join(state, [key, batch_col], "left")
     same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"__w.{c}")) for c in cols if c != key])
     change = (
