@@ -34,6 +34,17 @@ def value_counts(df: DataFrame, col: str, value_alias: str = "value", count_alia
     return df.groupBy(F.col(col).alias(value_alias)).agg(F.count(F.lit(1)).alias(count_alias))
 
 
+def preview(df: DataFrame, n: int = 20, order_by: Sequence[str] | None = None) -> DataFrame:
+    """The first ``n`` rows; in a stated order (ascending, NULLs last) when ``order_by`` is given.
+
+    Without an order the rows are whichever come first. With one, Spark keeps a
+    top-``n`` per task and merges them, never sorting the whole frame.
+    """
+    if order_by:
+        df = df.orderBy(*[F.asc_nulls_last(c) for c in order_by])
+    return df.limit(n)
+
+
 def any_null(cols: Sequence[str]) -> Column:
     """True where at least one of ``cols`` is NULL."""
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])

@@ -95,7 +95,7 @@ def run_approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFra
 def run_preview(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` raw transactions ordered by all columns, NULLs last (a top-k, not a sort)."""
     df = read_table(spark, source_dir, "bank_transactions").select(*S.TRANSACTION_COLUMNS)
-    return df.orderBy(*[F.asc_nulls_last(c) for c in S.TRANSACTION_COLUMNS]).limit(n)
+    return P.preview(df, n, S.TRANSACTION_COLUMNS)
 
 
 def run_parse_dates(spark: SparkSession, source_dir: str) -> DataFrame:
