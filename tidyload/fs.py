@@ -36,3 +36,10 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
         return []
     names = [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
     return sorted(n for n in names if not n.startswith(("_", ".")))
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder recursively. Callers pass only folders they created in the same run."""
+    fs, p = _fs_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)

@@ -112,6 +112,8 @@ def daily_amount_stream(
     totals and the latest kept date, computed from the version before it, so a
     replayed epoch rewrites the same version.
     """
+    own = _OwnVersions(spark, state)
+
     def merge(batch: DataFrame, epoch_id: int) -> None:
         totals, mark = _daily_state_before(spark, state, epoch_id)
         valid = batch.select(
@@ -133,6 +135,7 @@ def daily_amount_stream(
         latest = merged.agg(F.max("day").alias("mark"))
         latest.write.mode("overwrite").parquet(f"{path}/mark")
         spark.createDataFrame([(epoch_id,)], "epoch int").write.mode("overwrite").parquet(f"{path}/done")
+        own.wrote(epoch_id)
 
     query = (
         _file_stream(spark, source, schema).writeStream
@@ -171,6 +174,21 @@ def _versions(spark: SparkSession, state: str) -> list[int]:
     return sorted(done)
 
 
+class _OwnVersions:
+    """Versions written by this run. Once epoch N+1 runs, epoch N is committed in the
+    checkpoint and can never be replayed, so versions below N are no longer needed;
+    only versions this run wrote itself are removed."""
+
+    def __init__(self, spark: SparkSession, state: str):
+        self.spark, self.state, self.written = spark, state, set()
+
+    def wrote(self, epoch_id: int) -> None:
+        self.written.add(epoch_id)
+        for old in sorted(v for v in self.written if v < epoch_id - 1):
+            fs.remove(self.spark, f"{self.state}/v={old}")
+            self.written.discard(old)
+
+
 def _state_before(spark: SparkSession, state: str, epoch_id: int) -> DataFrame:
     prior = [v for v in _versions(spark, state) if v < epoch_id]
     path = f"{state}/v={prior[-1]}" if prior else f"{state}/base"
@@ -199,6 +217,8 @@ def account_upsert_stream(
         start = clean_accounts(base.select(*cols)).withColumn(RANK, F.lit(0))
         upsert_latest(start, key, order, keep_rank=True).write.mode("overwrite").parquet(f"{state}/base")
 
+    own = _OwnVersions(spark, state)
+
     def merge(batch: DataFrame, epoch_id: int) -> None:
         incoming = clean_accounts(batch.select(*cols, "batch_no")).select(
             *cols, F.col("batch_no").cast("int").alias(RANK)
@@ -206,6 +226,7 @@ def account_upsert_stream(
         current = _state_before(spark, state, epoch_id)
         merged = upsert_latest(current.unionByName(incoming), key, order, keep_rank=True)
         merged.write.mode("overwrite").parquet(f"{state}/v={epoch_id}")
+        own.wrote(epoch_id)
 
     query = (
         _file_stream(spark, source, schema).writeStream
