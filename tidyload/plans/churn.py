@@ -65,7 +65,7 @@ def churn_pipeline(seed: int = 7) -> Pipeline:
     assembler = VectorAssembler(
         inputCols=NUMERIC_FEATURES + [f"{c}_oh" for c in CATEGORY_FEATURES], outputCol="features"
     )
-    model = GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, stepSize=0.1, seed=seed)
+    model = GBTClassifier(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, stepSize=0.1, seed=seed)
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
