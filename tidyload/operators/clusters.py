@@ -10,7 +10,7 @@ DataFrame joins and grouped minimums:
 
 1. every node starts with its own label;
 2. each round a node takes the smallest label among itself and its neighbours,
-   then the label of that label (pointer jumping halves chain lengths);
+   then the label of that label (pointer jumping shortens chains);
 3. stop when no label changes.
 
 Labels only decrease and stay inside the component, so at the fixed point every
@@ -40,12 +40,14 @@ def link_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame
 
     Returns ``node, label`` with the smallest node of each component as label.
     Each round is one join of the edges with the labels, one grouped minimum
-    and one self-join for pointer jumping; the round's labels carry a changed
-    flag and are checkpointed, so the convergence test reads the checkpoint
-    instead of recomputing the round.
+    and one join with the previous labels for pointer jumping; the round's
+    labels carry a changed flag and are checkpointed, so the convergence test
+    reads the checkpoint instead of recomputing the round.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
+    # Edges are laid out by the node they are joined on once; each round then moves
+    # only the labels, never the edge set. The checkpoint keeps that partitioning.
+    both = both.filter(F.col("src") != F.col("dst")).distinct().repartition("dst").checkpoint()
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
     for _ in range(max_rounds):
@@ -59,9 +61,10 @@ def link_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame
             .groupBy("node")
             .agg(F.min("label").alias("label"), F.max("old").alias("old"))
         )
-        # Pointer jumping: take the label of the label.
+        # Pointer jumping: take the label of the label, looked up in the previous
+        # round's checkpointed labels so this round's aggregate is computed once.
         jumped = hop.join(
-            hop.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left"
+            labels.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left"
         ).select("node", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label"), "old")
         flagged = jumped.select("node", "label", (F.col("label") != F.col("old")).alias("changed")).checkpoint()
         labels = flagged.select("node", "label")
