@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidyload import schemas as S
 from tidyload.functions import digits_only, trimmed_lower
 from tidyload.operators.clusters import key_clusters
-from tidyload.operators.merging import RANK, insert_new_keys, upsert_latest
+from tidyload.operators.merging import RANK, insert_new_keys, merge_into, upsert_latest
 from tidyload.operators.profiling import duplicate_report
 from tidyload.plans.cleaning import clean_customers
 from tidyload.plans.merges import ACCOUNT_ORDER, ranked_accounts, run_upsert_accounts
@@ -115,3 +115,14 @@ def test_clean_customers_does_not_depend_on_partitioning(spark, sf01):
     one = sorted(clean_customers(raw.coalesce(1)).collect(), key=str)
     many = sorted(clean_customers(raw.repartition(7)).collect(), key=str)
     assert one == many
+
+
+def test_merge_into_equals_full_upsert(spark, sf01):
+    base = read_table(spark, sf01, "bank_accounts")
+    deltas = read_table(spark, sf01, "account_deltas")
+    ranked = ranked_accounts(base, deltas)
+    stored = upsert_latest(ranked.filter(F.col(RANK) <= 2), "account_id", ACCOUNT_ORDER, keep_rank=True)
+    incoming = ranked.filter(F.col(RANK) > 2)
+    got = merge_into(stored, incoming, "account_id", ACCOUNT_ORDER)
+    want = upsert_latest(ranked, "account_id", ACCOUNT_ORDER, keep_rank=True)
+    assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)

@@ -2,6 +2,7 @@
 
 * ``combine_batches``  - stack every source, keeping all rows (what repeated appends leave).
 * ``upsert_latest``    - one row per key from the latest source holding it.
+* ``merge_into``       - the same, rewriting only the keys that arrive.
 * ``insert_new_keys``  - add only rows whose key is not stored yet.
 * ``classify_changes`` - label each delta row new / changed / unchanged / no_key.
 
@@ -55,6 +56,22 @@ def upsert_latest(
     return best.select(*out).select(*cols, *([RANK] if keep_rank else []))
 
 
+def merge_into(stored: DataFrame, incoming: DataFrame, key: str, order: Sequence[str] = ()) -> DataFrame:
+    """``upsert_latest`` of stored and incoming rows, touching only the keys that arrive.
+
+    ``stored`` holds one row per key with its ``__rank``; ``incoming`` holds ranked
+    rows. Stored rows whose key is not among the incoming keys pass through as they
+    are (an anti join); only the rows of arriving keys are aggregated. When the
+    arriving key set is small, adaptive execution broadcasts it, and the stored
+    table is rewritten without being shuffled.
+    """
+    keys = incoming.filter(F.col(key).isNotNull()).select(key).distinct()
+    untouched = stored.join(keys, key, "left_anti")
+    touched = stored.join(keys, key, "left_semi")
+    merged = upsert_latest(touched.unionByName(incoming), key, order, keep_rank=True)
+    return untouched.unionByName(merged)
+
+
 def insert_new_keys(stored: DataFrame, incoming: DataFrame, key: str, batch_col: str) -> DataFrame:
     """Stored rows as they are, plus incoming rows of keys that are new.
 

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from tidyload import fs
 from tidyload.functions import parse_date, parse_money
-from tidyload.operators.merging import RANK, upsert_latest
+from tidyload.operators.merging import RANK, merge_into, upsert_latest
 from tidyload.operators.text import words
 from tidyload.plans.cleaning import clean_accounts, clean_transactions
 
@@ -224,7 +224,7 @@ def account_upsert_stream(
             *cols, F.col("batch_no").cast("int").alias(RANK)
         )
         current = _state_before(spark, state, epoch_id)
-        merged = upsert_latest(current.unionByName(incoming), key, order, keep_rank=True)
+        merged = merge_into(current, incoming, key, order)
         merged.write.mode("overwrite").parquet(f"{state}/v={epoch_id}")
         own.wrote(epoch_id)
 
