@@ -89,6 +89,6 @@ def score_accounts(model: PipelineModel, features: DataFrame) -> DataFrame:
 def run_churn_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train on accounts not held out and score the held-out accounts."""
     cleaned = clean_accounts(read_table(spark, source_dir, "bank_accounts").select(*S.ACCOUNT_COLUMNS))
-    features = churn_features(cleaned).cache()
+    features = churn_features(cleaned)
     model = train_churn_model(features)
     return score_accounts(model, features)
