@@ -3,10 +3,16 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+
 import pytest
 from oracle import assert_same_rows
 
+from tidyload import schemas as S
 from tidyload.plans import cleaning, merges, outputs, profiles, quality, relations, words
+from tidyload.plans.cleaning import clean_transactions
+from tidyload.sources.tables import read_table
 
 JOBS = {
     "clean_accounts": (cleaning.run_clean_accounts, cleaning.CLEAN_ACCOUNTS_SQL),
@@ -66,3 +72,15 @@ def test_job_matches_sql_sf001(spark, sf01, name):
 def test_job_matches_sql_odd(spark, odd, name):
     job, sql = JOBS[name]
     assert_same_rows(job(spark, odd), odd, sql)
+
+
+def test_quarantine_splits_every_row_once(spark, odd):
+    raw = read_table(spark, odd, "bank_transactions").select(*S.TRANSACTION_COLUMNS)
+    base = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "split")
+    outputs.quarantine(raw, f"{base}/loaded", f"{base}/quarantined")
+    loaded = spark.read.parquet(f"{base}/loaded")
+    held = spark.read.parquet(f"{base}/quarantined")
+    assert loaded.count() + held.count() == raw.count()
+    cleaned = clean_transactions(raw).dropna(subset=["transaction_id", "account_id", "transaction_type",
+                                                     "amount", "transaction_date"])
+    assert sorted(loaded.collect(), key=str) == sorted(cleaned.collect(), key=str)

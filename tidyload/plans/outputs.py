@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidyload import schemas as S
-from tidyload.functions import parse_date, parse_money
+from tidyload.functions import parse_date, parse_money, strip_chars
 from tidyload.plans.cleaning import (
     CLEAN_CUSTOMERS_SQL,
     clean_accounts,
@@ -139,28 +139,42 @@ QUARANTINE_REASONS = ("bad_amount", "bad_date", "no_account", "no_id", "no_type"
 
 
 def transaction_reasons(df: DataFrame) -> DataFrame:
-    """Raw transactions with ``reasons``: the alphabetically ordered reasons the row cannot be loaded."""
+    """Raw transactions with ``reasons``: the alphabetically ordered reasons the row cannot be loaded.
+
+    The parsed amount and date are kept in hidden columns so that loading the
+    passing rows reuses them instead of parsing again.
+    """
+    parsed = df.withColumns({
+        "__amount": parse_money("amount"),
+        "__date": parse_date("transaction_date"),
+    })
     checks = {
-        "bad_amount": parse_money("amount").isNull(),
-        "bad_date": parse_date("transaction_date").isNull(),
+        "bad_amount": F.col("__amount").isNull(),
+        "bad_date": F.col("__date").isNull(),
         "no_account": F.col("account_id").isNull(),
         "no_id": F.col("transaction_id").isNull(),
         "no_type": F.col("transaction_type").isNull(),
     }
     reasons = F.array_compact(F.array(*[F.when(checks[r], F.lit(r)) for r in QUARANTINE_REASONS]))
-    return df.withColumn("reasons", reasons)
+    return parsed.withColumn("reasons", reasons)
 
 
 def quarantine(df: DataFrame, load_target: str, quarantine_target: str) -> None:
     """Write passing rows, cleaned, to ``load_target`` and failing rows with reasons to ``quarantine_target``.
 
     The two predicates are complements, so every input row lands in exactly one
-    target. Both are Parquet folders written without a shuffle.
+    target. Both are Parquet folders written without a shuffle, and each row's
+    amount and date are parsed once per write.
     """
     checked = transaction_reasons(df)
-    passing = checked.filter(F.size("reasons") == 0).drop("reasons")
-    clean_transactions(passing).write.mode("errorifexists").parquet(load_target)
-    checked.filter(F.size("reasons") > 0).write.mode("errorifexists").parquet(quarantine_target)
+    passing = checked.filter(F.size("reasons") == 0).select(
+        "transaction_id", "account_id",
+        strip_chars("transaction_type", "- ").alias("transaction_type"),
+        F.col("__amount").alias("amount"), F.col("__date").alias("transaction_date"),
+    )
+    passing.write.mode("errorifexists").parquet(load_target)
+    failing = checked.filter(F.size("reasons") > 0).select(*df.columns, "reasons")
+    failing.write.mode("errorifexists").parquet(quarantine_target)
 
 
 def run_quarantine_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
