@@ -179,3 +179,30 @@ SELECT ids.account_id, last.last_transaction_date,
        coalesce((SELECT max(d) FROM t) - last.last_transaction_date > 365, true) AS dormant
 FROM ids LEFT JOIN last ON ids.account_id = last.account_id
 """
+
+# Rows link through their id, trimmed lower-case email and digits-only phone; a recursive
+# walk over those links gives every id the smallest id it reaches.
+CUSTOMER_DUPLICATE_CLUSTERS_SQL = r"""
+WITH RECURSIVE keyed AS (
+  SELECT row_number() OVER () AS r,
+         CASE WHEN customer_id IS NOT NULL THEN 'id:' || CAST(customer_id AS VARCHAR) END AS n_id,
+         CASE WHEN lower(regexp_replace(email, '^[\s\v]+|[\s\v]+$', '', 'g')) <> ''
+              THEN 'email:' || lower(regexp_replace(email, '^[\s\v]+|[\s\v]+$', '', 'g')) END AS n_email,
+         CASE WHEN regexp_replace(phone_number, '[^0-9]', '', 'g') <> ''
+              THEN 'phone:' || regexp_replace(phone_number, '[^0-9]', '', 'g') END AS n_phone
+  FROM bank_customers),
+row_nodes AS (
+  SELECT DISTINCT r, n FROM (
+    SELECT r, n_id AS n FROM keyed UNION ALL SELECT r, n_email FROM keyed UNION ALL SELECT r, n_phone FROM keyed)
+  WHERE n IS NOT NULL),
+edges AS (SELECT DISTINCT a.n AS src, b.n AS dst FROM row_nodes a JOIN row_nodes b ON a.r = b.r),
+walk(node, reached) AS (
+  SELECT src, src FROM edges
+  UNION
+  SELECT w.node, e.dst FROM walk w JOIN edges e ON e.src = w.reached)
+SELECT CAST(substr(node, 4) AS BIGINT) AS customer_id,
+       min(CAST(substr(reached, 4) AS BIGINT)) AS cluster_id
+FROM walk
+WHERE node LIKE 'id:%' AND reached LIKE 'id:%'
+GROUP BY node
+"""
