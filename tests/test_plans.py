@@ -4,8 +4,11 @@ and partial aggregation before every shuffle of the skewed transaction key."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from tidyload.operators.joins import hot_keys
 from tidyload.plans import cleaning, profiles, quality, relations, words
+from tidyload.sources.tables import read_table
 
 
 def plan(df) -> str:
@@ -49,3 +52,22 @@ def test_orphan_check_aggregates_before_join(spark, sf01):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "partial_count" in p and "LeftAnti" in p
+
+
+def test_hot_account_is_spread_over_many_tasks(spark, sf01):
+    """With broadcasting off, the clearing account's rows meet their lookup row in many partitions."""
+    transactions = read_table(spark, sf01, "bank_transactions")
+    top = transactions.groupBy("account_id").count().orderBy(F.desc("count")).first()["account_id"]
+    assert top in hot_keys(transactions, "account_id")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        joined = relations.run_transactions_with_accounts(spark, sf01)
+        parts = joined.filter(F.col("account_id") == top).select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert parts > 1

@@ -16,7 +16,11 @@ DataFrame joins and grouped minimums:
 Labels only decrease and stay inside the component, so at the fixed point every
 node holds the smallest node of its component. The grouped minimum is combined
 map-side, so a node with a huge number of neighbours (one email on a third of
-all rows) is reduced inside each task before the shuffle. Each round's labels
+all rows) is reduced inside each task before the shuffle. The join of the
+edges with the labels, whose edge side is laid out once and never re-shuffled,
+salts hot nodes over many tasks; so does the final join on the label a large
+component converges to. The pointer-jumping join re-shuffles both sides, so
+adaptive execution splits a skewed label there. Each round's labels
 are checkpointed to the shared checkpoint folder to cut the lineage, so a lost
 executor recomputes at most one round.
 """
@@ -28,6 +32,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidyload.operators.joins import SALT, hot_keys, salt_lookup, salt_rows, skew_safe_join
+
 MAX_ROUNDS = 200
 
 
@@ -45,15 +51,18 @@ def link_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame
     reads the checkpoint instead of recomputing the round.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    # Edges are laid out by the node they are joined on once; each round then moves
-    # only the labels, never the edge set. The checkpoint keeps that partitioning.
-    both = both.filter(F.col("src") != F.col("dst")).distinct().repartition("dst").checkpoint()
+    both = both.filter(F.col("src") != F.col("dst")).distinct()
+    # Edges into a hot node (one email on a third of all rows) are salted over many
+    # tasks, and the edge set is laid out by (node, salt) once; each round then moves
+    # only the labels, never the edges. The checkpoint keeps that partitioning.
+    hot = hot_keys(both, "dst")
+    both = salt_rows(both, "dst", hot).repartition("dst", SALT).checkpoint()
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
     for _ in range(max_rounds):
         # Each node's candidates: its own label and every neighbour's label; keep the smallest,
         # and carry the node's own label along to tell whether it changed.
-        offered = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(
+        offered = both.join(salt_lookup(labels.withColumnRenamed("node", "dst"), "dst", hot), ["dst", SALT]).select(
             F.col("src").alias("node"), "label", F.lit(None).cast("string").alias("old")
         )
         hop = (
@@ -63,6 +72,8 @@ def link_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame
         )
         # Pointer jumping: take the label of the label, looked up in the previous
         # round's checkpointed labels so this round's aggregate is computed once.
+        # Nodes of a large component converge on one label. Both sides of this join are
+        # shuffled by the label, so adaptive execution splits a skewed label's partition.
         jumped = hop.join(
             labels.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left"
         ).select("node", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label"), "old")
@@ -89,4 +100,4 @@ def key_clusters(df: DataFrame, id_col: str, links: Mapping[str, Column]) -> Dat
         "label", F.substring(F.col("node"), 4, 1 << 30).cast(df.schema[id_col].dataType).alias(id_col)
     )
     smallest = ids.groupBy("label").agg(F.min(id_col).alias("cluster_id"))
-    return ids.join(smallest, "label").select(id_col, "cluster_id")
+    return skew_safe_join(ids, smallest, "label", "inner").select(id_col, "cluster_id")

@@ -29,3 +29,57 @@ def join_small(
     n = right.count()
     side = F.broadcast(right) if n <= row_limit else right
     return left.join(side, list(on), how)
+
+
+# A key holding at least this share of a frame's rows is hot; there can be at most 1 / share of them.
+HOT_SHARE = 0.001
+# Number of tasks a hot key's rows are spread over.
+SALT_SPLITS = 64
+SALT = "__salt"
+
+
+def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
+    """The non-NULL keys holding at least ``share`` of the rows of ``df``.
+
+    Rows are counted per key with map-side partial aggregation; at most
+    ``1 / share`` keys can pass the bar, so the list brought to the driver is
+    bounded whatever the size of ``df``.
+    """
+    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    total = df.agg(F.count(F.lit(1))).scalar()
+    hot = counts.filter(F.col("__n") >= F.lit(share) * total).select(key).limit(int(1 / share) + 1)
+    return [r[0] for r in hot.collect()]
+
+
+def salt_rows(df: DataFrame, key: str, hot: list, splits: int = SALT_SPLITS) -> DataFrame:
+    """Add ``__salt``: a deterministic split number in [0, splits) for rows of hot keys, 0 otherwise.
+
+    The split comes from a hash of the whole row, so a retried task sends every
+    row to the same split again.
+    """
+    split = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(splits))
+    return df.withColumn(SALT, F.when(F.col(key).isin(hot), split).otherwise(F.lit(0)).cast("int"))
+
+
+def salt_lookup(lookup: DataFrame, key: str, hot: list, splits: int = SALT_SPLITS) -> DataFrame:
+    """Add ``__salt`` to a one-row-per-key frame: hot keys once per split, other keys once with 0."""
+    every = F.sequence(F.lit(0), F.lit(splits - 1))
+    return lookup.withColumn(SALT, F.explode(F.when(F.col(key).isin(hot), every).otherwise(F.array(F.lit(0)))))
+
+
+def skew_safe_join(
+    big: DataFrame, lookup: DataFrame, key: str, how: str = "left",
+    share: float = HOT_SHARE, splits: int = SALT_SPLITS,
+) -> DataFrame:
+    """Join a frame holding one row per key to every row of ``big``, spreading hot keys.
+
+    Rows of hot keys (see ``hot_keys``) are salted over ``splits`` tasks and the
+    lookup rows of those keys, at most ``splits / share`` of them, are repeated
+    once per split, so no task receives all rows of a hot key. Each row of
+    ``big`` still meets exactly its key's lookup row.
+    """
+    hot = hot_keys(big, key, share)
+    if not hot:
+        return big.join(lookup, key, how)
+    joined = salt_rows(big, key, hot, splits).join(salt_lookup(lookup, key, hot, splits), [key, SALT], how)
+    return joined.drop(SALT)

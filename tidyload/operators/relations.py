@@ -5,9 +5,10 @@ tenth or more of all rows. Every operator here therefore aggregates the large
 side per key *before* it meets the other table, so a hot key arrives at the
 join as one pre-counted row instead of millions. Joins that must keep every
 transaction row (``attach_single_value``) join against a frame holding one row
-per key; adaptive execution then splits a skewed partition of the large side
-(``spark.sql.adaptive.skewJoin.enabled``) or broadcasts the small side when its
-measured size is under the broadcast threshold.
+per key, with the rows of hot keys salted over many tasks and only the lookup
+rows of those keys repeated (``tidyload.operators.joins.skew_safe_join``).
+Adaptive execution cannot split such a join by itself, because the lookup side
+arrives already partitioned by its own aggregation.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyload.functions.dates import parse_date
+from tidyload.operators.joins import skew_safe_join
 
 
 def orphan_references(
@@ -68,9 +70,10 @@ def single_value_per_key(df: DataFrame, key: str, value: str) -> DataFrame:
 def attach_single_value(df: DataFrame, key: str, lookup: DataFrame, value: str) -> DataFrame:
     """Every row of ``df`` with ``value`` from ``lookup`` resolved per key (see ``single_value_per_key``).
 
-    The right side has one row per key, so the row count of ``df`` is kept.
+    The right side has one row per key, so the row count of ``df`` is kept. Hot
+    keys of ``df`` are spread over many tasks (``skew_safe_join``).
     """
-    return df.join(single_value_per_key(lookup, key, value), key, "left")
+    return skew_safe_join(df, single_value_per_key(lookup, key, value), key, "left")
 
 
 def activity_by_key(df: DataFrame, key: str, date_text: str) -> DataFrame:
