@@ -15,7 +15,7 @@ from tidyload import schemas as S
 from tidyload.functions import digits_only, parse_date, parse_money, trimmed_lower
 from tidyload.operators import relations as R
 from tidyload.operators.clusters import key_clusters
-from tidyload.plans.cleaning import clean_transactions, day_first_date_sql, money_sql
+from tidyload.plans.cleaning import CLEAN_CUSTOMERS_SQL, clean_customers, clean_transactions, day_first_date_sql, money_sql
 from tidyload.sources.tables import read_table
 
 
@@ -117,6 +117,47 @@ def run_dormant_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
                             read_table(spark, source_dir, "bank_transactions"))
 
 
+def golden_records(cleaned: DataFrame, clusters: DataFrame, id_col: str) -> DataFrame:
+    """One record per cluster: cluster_id, the number of member ids, and per column its most held value.
+
+    Each column takes the non-NULL value held by the most rows of the cluster
+    (ties to the smallest value); a column with no value in the cluster is NULL.
+    Columns are unpivoted into (column, number, text) pairs so that all of them
+    are counted in one grouped pass; numbers keep their numeric order.
+    """
+    cols = [c for c in cleaned.columns if c != id_col]
+    numeric = {f.name for f in cleaned.schema.fields if f.dataType.typeName() in ("integer", "long", "float", "double")}
+    rows = cleaned.join(clusters, id_col)
+    pairs = F.array(*[
+        F.struct(
+            F.lit(c).alias("column_name"),
+            (F.col(c).cast("double") if c in numeric else F.lit(None).cast("double")).alias("num"),
+            (F.lit(None).cast("string") if c in numeric else F.col(c)).alias("txt"),
+        )
+        for c in cols
+    ])
+    values = rows.select("cluster_id", F.inline(pairs)).filter(F.col("num").isNotNull() | F.col("txt").isNotNull())
+    counted = values.groupBy("cluster_id", "column_name", "num", "txt").agg(F.count(F.lit(1)).alias("n"))
+    best = counted.groupBy("cluster_id", "column_name").agg(
+        F.min(F.struct((-F.col("n")).alias("neg"), F.col("num").alias("num"), F.col("txt").alias("txt"))).alias("b")
+    )
+    wide = best.groupBy("cluster_id").agg(*[
+        F.max(F.when(F.col("column_name") == c, F.col("b.num" if c in numeric else "b.txt"))).alias(c) for c in cols
+    ])
+    members = clusters.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("customers"))
+    typed = [F.col(c).cast(cleaned.schema[c].dataType).alias(c) for c in cols]
+    return members.join(wide, "cluster_id", "left").select("cluster_id", "customers", *typed)
+
+
+def run_customer_golden_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One surviving record per duplicate customer cluster, built from the cleaned customer rows."""
+    raw = read_table(spark, source_dir, "bank_customers")
+    links = {"email": trimmed_lower("email"), "phone": digits_only("phone_number")}
+    clusters = key_clusters(raw.select("customer_id", "email", "phone_number"), "customer_id", links)
+    cleaned = clean_customers(raw.select(*S.CUSTOMER_COLUMNS))
+    return golden_records(cleaned, clusters, "customer_id")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the same results, over the tables as views.
 
@@ -206,3 +247,20 @@ FROM walk
 WHERE node LIKE 'id:%' AND reached LIKE 'id:%'
 GROUP BY node
 """
+
+# Most held value per column among a cluster's cleaned rows, ties to the smallest.
+_GOLDEN_COLUMNS = [c for c in S.CUSTOMER_COLUMNS if c != "customer_id"]
+CUSTOMER_GOLDEN_RECORDS_SQL = (
+    f"""
+WITH clusters AS ({CUSTOMER_DUPLICATE_CLUSTERS_SQL}),
+cleaned AS ({CLEAN_CUSTOMERS_SQL}),
+rows AS (SELECT k.cluster_id, c.* FROM cleaned c JOIN clusters k ON c.customer_id = k.customer_id),
+members AS (SELECT cluster_id, count(*) AS customers FROM clusters GROUP BY cluster_id)
+SELECT m.cluster_id, m.customers, """
+    + ",\n       ".join(
+        f"(SELECT {c} FROM rows r WHERE r.cluster_id = m.cluster_id AND {c} IS NOT NULL "
+        f"GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1) AS {c}"
+        for c in _GOLDEN_COLUMNS
+    )
+    + "\nFROM members m"
+)
