@@ -18,8 +18,6 @@ check, and the records are counted together with map-side partial aggregation.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,72 +37,68 @@ def _check(name: str, column: str | None, value: Column | None, when: Column | N
     return rec if when is None else F.when(when, rec)
 
 
-def _count_checks(df: DataFrame, table: str, checks: list[Column], weight: Column | None = None) -> DataFrame:
-    recs = df.select(
-        F.explode(F.array_compact(F.array(*checks))).alias("c"),
-        (weight if weight is not None else F.lit(1)).alias("w"),
+def _count_checks(
+    spark: SparkSession, df: DataFrame, table: str, checks: list[Column], always: tuple[str, ...] = ()
+) -> DataFrame:
+    """Count the check records of every row in one grouped aggregation.
+
+    ``always`` names checks without a value that must appear even when no row
+    matches; a zero record for each joins the rows before the aggregation.
+    """
+    recs = df.select(F.explode(F.array_compact(F.array(*checks))).alias("c")).select(
+        "c.check_name", "c.column_name", "c.value", F.lit(1).cast("bigint").alias("w")
     )
-    return recs.groupBy("c.check_name", "c.column_name", "c.value").agg(
+    if always:
+        zeros = spark.createDataFrame(
+            [(name, None, None, 0) for name in always],
+            "check_name string, column_name string, value string, w bigint",
+        )
+        recs = recs.unionByName(zeros)
+    return recs.groupBy("check_name", "column_name", "value").agg(
         F.sum("w").cast("bigint").alias("rows")
     ).select(F.lit(table).alias("table_name"), "check_name", "column_name", "value", "rows")
 
 
-def _zero_rows(spark: SparkSession, table: str, check: str) -> DataFrame:
-    """A zero count for a check so it is reported even when no row matches."""
-    return spark.createDataFrame(
-        [(table, check, None, None, 0)],
-        "table_name string, check_name string, column_name string, value string, rows bigint",
-    )
-
-
-def _with_zero(spark: SparkSession, counts: DataFrame, table: str, checks: list[str]) -> DataFrame:
-    zeros = reduce(DataFrame.unionByName, [_zero_rows(spark, table, c) for c in checks])
-    merged = counts.unionByName(zeros)
-    return merged.groupBy("table_name", "check_name", "column_name", "value").agg(F.sum("rows").cast("bigint").alias("rows"))
-
-
 def account_checks(spark: SparkSession, accounts: DataFrame) -> DataFrame:
     parsed = accounts.withColumns({
         "open_date": parse_date("open_date"),
         "last_activity_date": parse_date("last_activity_date"),
     })
     label = normalize_category("credit_card", S.CREDIT_CARD_LABELS, S.UNKNOWN)
-    counts = _count_checks(parsed, "accounts", [
+    return _count_checks(spark, parsed, "accounts", [
         _check("rows", None, None),
         _check("null_rows", None, None, any_null(parsed.columns)),
         _check("before", "credit_card", F.col("credit_card")),
         _check("after", "credit_card", label),
-    ])
-    return _with_zero(spark, counts, "accounts", ["rows", "null_rows"])
+    ], always=("rows", "null_rows"))
 
 
 def customer_checks(spark: SparkSession, customers: DataFrame) -> DataFrame:
     label = normalize_category("gender", S.GENDER_LABELS, S.UNKNOWN)
-    raw = _count_checks(customers, "customers", [
+    raw = _count_checks(spark, customers, "customers", [
         _check("null_rows", None, None, any_null(customers.columns)),
         _check("before", "gender", F.col("gender")),
         _check("after", "gender", label),
-    ])
+    ], always=("null_rows",))
     cleaned = impute_mean(customers.withColumn("gender", label), "age")
     # One row per distinct whole row with its number of copies: deduplication and
     # the duplicate check come from the same aggregation.
     distinct_rows = cleaned.groupBy(*cleaned.columns).agg(F.count(F.lit(1)).alias("__copies"))
     finished = strip_chars(F.coalesce(F.col("employment_status"), F.lit(S.UNKNOWN)), "-")
-    deduped = _count_checks(distinct_rows, "customers", [
+    deduped = _count_checks(spark, distinct_rows, "customers", [
         _check("duplicate_groups", None, None, F.col("__copies") > 1),
         _check("before", "employment_status", F.col("employment_status")),
         _check("after", "employment_status", finished),
-    ])
-    return _with_zero(spark, raw.unionByName(deduped), "customers", ["null_rows", "duplicate_groups"])
+    ], always=("duplicate_groups",))
+    return raw.unionByName(deduped)
 
 
 def transaction_checks(spark: SparkSession, transactions: DataFrame) -> DataFrame:
-    counts = _count_checks(transactions, "transactions", [
+    return _count_checks(spark, transactions, "transactions", [
         _check("null_rows", None, None, any_null(transactions.columns)),
         _check("before", "transaction_type", F.col("transaction_type")),
         _check("after", "transaction_type", strip_chars("transaction_type", "- ")),
-    ])
-    return _with_zero(spark, counts, "transactions", ["null_rows"])
+    ], always=("null_rows",))
 
 
 def quality_report(spark: SparkSession, accounts: DataFrame, customers: DataFrame, transactions: DataFrame) -> DataFrame:
