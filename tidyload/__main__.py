@@ -1,7 +1,7 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit -m tidyload JOB SOURCE_DIR OUTPUT_DIR
     python -m tidyload JOB SOURCE_DIR OUTPUT_DIR
+    spark-submit --py-files tidyload.zip tidyload/__main__.py JOB SOURCE_DIR OUTPUT_DIR
 
 SOURCE_DIR holds the extracts as Parquet tables; OUTPUT_DIR must not exist yet.
 ``python -m tidyload --list`` prints the job names.
