@@ -53,6 +53,7 @@ JOBS = {
     "dormant_accounts": (relations.run_dormant_accounts, relations.DORMANT_ACCOUNTS_SQL),
     "customer_duplicate_clusters": (relations.run_customer_duplicate_clusters, relations.CUSTOMER_DUPLICATE_CLUSTERS_SQL),
     "customer_golden_records": (relations.run_customer_golden_records, relations.CUSTOMER_GOLDEN_RECORDS_SQL),
+    "suspected_double_submits": (relations.run_suspected_double_submits, relations.SUSPECTED_DOUBLE_SUBMITS_SQL),
     "delta_batch_profile": (profiles.run_delta_batch_profile, profiles.DELTA_BATCH_PROFILE_SQL),
     "csv_sink": (outputs.run_csv_sink, outputs.CSV_SINK_SQL),
     "csv_sink_single": (outputs.run_csv_sink_single, outputs.CSV_SINK_SINGLE_SQL),

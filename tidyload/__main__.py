@@ -41,6 +41,7 @@ JOBS = {
     "dormant_accounts": relations.run_dormant_accounts,
     "customer_duplicate_clusters": relations.run_customer_duplicate_clusters,
     "customer_golden_records": relations.run_customer_golden_records,
+    "suspected_double_submits": relations.run_suspected_double_submits,
     "upsert_accounts": merges.run_upsert_accounts,
     "upsert_customers": merges.run_upsert_customers,
     "merge_new_transactions": merges.run_merge_new_transactions,

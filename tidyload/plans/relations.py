@@ -15,7 +15,14 @@ from tidyload import schemas as S
 from tidyload.functions import digits_only, parse_date, parse_money, trimmed_lower
 from tidyload.operators import relations as R
 from tidyload.operators.clusters import key_clusters
-from tidyload.plans.cleaning import CLEAN_CUSTOMERS_SQL, clean_customers, clean_transactions, day_first_date_sql, money_sql
+from tidyload.plans.cleaning import (
+    CLEAN_CUSTOMERS_SQL,
+    clean_customers,
+    clean_transactions,
+    clean_transactions_sql,
+    day_first_date_sql,
+    money_sql,
+)
 from tidyload.sources.tables import read_table
 
 
@@ -158,6 +165,29 @@ def run_customer_golden_records(spark: SparkSession, source_dir: str) -> DataFra
     return golden_records(cleaned, clusters, "customer_id")
 
 
+def double_submits(cleaned: DataFrame) -> DataFrame:
+    """Groups of cleaned transactions alike in account, type, amount and date under 2+ distinct ids.
+
+    Exact repeats share their id and are caught by whole-row deduplication; a
+    payment submitted again under a new id only shows up here. Rows with a NULL
+    in any of the four columns or in the id are left out. The grouping keys
+    include the date and amount, so even the busiest account spreads over many
+    groups, and partial aggregation folds repeats map-side.
+    """
+    keys = ["account_id", "transaction_type", "amount", "transaction_date"]
+    rows = cleaned.filter(F.col("transaction_id").isNotNull()).dropna(subset=keys)
+    groups = rows.groupBy(*keys).agg(
+        F.countDistinct("transaction_id").alias("transaction_ids"), F.count(F.lit(1)).alias("rows")
+    )
+    return groups.filter(F.col("transaction_ids") >= 2)
+
+
+def run_suspected_double_submits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned transactions that look like one payment submitted under several ids."""
+    cleaned = clean_transactions(read_table(spark, source_dir, "bank_transactions").select(*S.TRANSACTION_COLUMNS))
+    return double_submits(cleaned)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the same results, over the tables as views.
 
@@ -264,3 +294,13 @@ SELECT m.cluster_id, m.customers, """
     )
     + "\nFROM members m"
 )
+
+SUSPECTED_DOUBLE_SUBMITS_SQL = f"""
+SELECT account_id, transaction_type, amount, transaction_date,
+       count(DISTINCT transaction_id) AS transaction_ids, count(*) AS rows
+FROM ({clean_transactions_sql('bank_transactions')})
+WHERE transaction_id IS NOT NULL AND account_id IS NOT NULL AND transaction_type IS NOT NULL
+  AND amount IS NOT NULL AND transaction_date IS NOT NULL
+GROUP BY ALL
+HAVING count(DISTINCT transaction_id) >= 2
+"""
