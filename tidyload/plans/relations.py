@@ -176,8 +176,9 @@ def double_submits(cleaned: DataFrame) -> DataFrame:
     """
     keys = ["account_id", "transaction_type", "amount", "transaction_date"]
     rows = cleaned.filter(F.col("transaction_id").isNotNull()).dropna(subset=keys)
-    groups = rows.groupBy(*keys).agg(
-        F.countDistinct("transaction_id").alias("transaction_ids"), F.count(F.lit(1)).alias("rows")
+    per_id = rows.groupBy(*keys, "transaction_id").agg(F.count(F.lit(1)).alias("__n"))
+    groups = per_id.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("transaction_ids"), F.sum("__n").cast("bigint").alias("rows")
     )
     return groups.filter(F.col("transaction_ids") >= 2)
 
