@@ -14,7 +14,7 @@ def test_skew_safe_join_equals_plain_join(spark):
     lookup = spark.createDataFrame([(0, "zero"), (1, "one"), (2, "two"), (3, "three")], "k bigint, v string")
     assert hot_keys(big, "k", share=0.1) == [1]
     for how in ("left", "inner"):
-        got = skew_safe_join(big, lookup, "k", how, share=0.1, splits=8)
+        got = skew_safe_join(big, lookup, "k", how, share=0.1, splits=8, broadcast_rows=0)
         want = big.join(lookup, "k", how)
         assert sorted(got.select(*want.columns).collect(), key=str) == sorted(want.collect(), key=str)
 
@@ -34,3 +34,11 @@ def test_join_small_broadcasts_only_under_the_bound(spark):
     small = join_small(left, right, ["k"], row_limit=5)
     assert "Broadcast" in small._jdf.queryExecution().executedPlan().toString()
     assert sorted(small.collect(), key=str) == sorted(left.join(right, "k", "left").collect(), key=str)
+
+
+def test_small_lookup_is_broadcast(spark):
+    big = spark.createDataFrame([(i, i % 3) for i in range(100)], "id int, k bigint")
+    lookup = spark.createDataFrame([(0, "a"), (1, "b")], "k bigint, v string")
+    joined = skew_safe_join(big, lookup, "k", "left")
+    assert "Broadcast" in joined._jdf.queryExecution().executedPlan().toString()
+    assert sorted(joined.collect(), key=str) == sorted(big.join(lookup, "k", "left").collect(), key=str)

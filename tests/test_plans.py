@@ -6,7 +6,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tidyload.operators.joins import hot_keys
+from tidyload.operators.joins import hot_keys, skew_safe_join
+from tidyload.operators.relations import single_value_per_key
 from tidyload.plans import cleaning, profiles, quality, relations, words
 from tidyload.sources.tables import read_table
 
@@ -64,7 +65,9 @@ def test_hot_account_is_spread_over_many_tasks(spark, sf01):
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        joined = relations.run_transactions_with_accounts(spark, sf01)
+        lookup = single_value_per_key(read_table(spark, sf01, "bank_accounts"), "account_id", "account_type")
+        joined = skew_safe_join(transactions.select("transaction_id", "account_id"), lookup, "account_id",
+                                broadcast_rows=0)
         parts = joined.filter(F.col("account_id") == top).select(F.spark_partition_id().alias("p")).distinct().count()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)

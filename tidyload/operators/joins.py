@@ -69,15 +69,19 @@ def salt_lookup(lookup: DataFrame, key: str, hot: list, splits: int = SALT_SPLIT
 
 def skew_safe_join(
     big: DataFrame, lookup: DataFrame, key: str, how: str = "left",
-    share: float = HOT_SHARE, splits: int = SALT_SPLITS,
+    share: float = HOT_SHARE, splits: int = SALT_SPLITS, broadcast_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Join a frame holding one row per key to every row of ``big``, spreading hot keys.
 
-    Rows of hot keys (see ``hot_keys``) are salted over ``splits`` tasks and the
-    lookup rows of those keys, at most ``splits / share`` of them, are repeated
-    once per split, so no task receives all rows of a hot key. Each row of
-    ``big`` still meets exactly its key's lookup row.
+    A lookup of at most ``broadcast_rows`` rows (counted first) is broadcast, so
+    no key is ever gathered in one task. A larger lookup is joined through a
+    shuffle in which rows of hot keys (see ``hot_keys``) are salted over
+    ``splits`` tasks and the lookup rows of those keys, at most
+    ``splits / share`` of them, are repeated once per split. Either way each row
+    of ``big`` meets exactly its key's lookup row.
     """
+    if lookup.count() <= broadcast_rows:
+        return big.join(F.broadcast(lookup), key, how)
     hot = hot_keys(big, key, share)
     if not hot:
         return big.join(lookup, key, how)
