@@ -1,4 +1,10 @@
-"""Join helpers that decide on broadcasting from a measured size, never from a guess."""
+"""Join helpers for skewed and few-key joins.
+
+* ``join_small`` broadcasts a side only after counting it under a row bound.
+* ``skew_safe_join`` joins a one-row-per-key lookup to every row of a large
+  frame: by counted broadcast when the lookup is small, otherwise by a shuffle
+  in which the rows of hot keys are salted over many tasks.
+"""
 
 from __future__ import annotations
 
