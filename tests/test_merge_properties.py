@@ -5,7 +5,7 @@ from __future__ import annotations
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from tidyload.operators.merging import RANK, insert_new_keys, merge_into, upsert_latest
+from tidyload.operators.merging import RANK, classify_changes, insert_new_keys, merge_into, upsert_latest
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
@@ -81,3 +81,44 @@ def test_insert_new_keys_matches_brute_force(spark, stored, incoming):
     new = {(k, o, v) for k, o, v, b in incoming if k is not None and k not in stored_keys and b == first[k]}
     want = sorted([(k, o, v) for k, o, v, _ in stored] + list(new), key=str)
     assert got == want
+
+
+def brute_changes(base, deltas):
+    """Replay batches in order: classify each delta row against the upsert of everything below it."""
+    counts = {}
+    for b in sorted({r[3] for r in deltas}):
+        below = [(k, o, v, 0) for k, o, v, _ in base] + [r for r in deltas if r[3] < b]
+        state = {row[0]: row for row in brute_upsert(below)}
+        for k, o, v, bb in deltas:
+            if bb != b:
+                continue
+            if k is None:
+                kind = "no_key"
+            elif k not in state:
+                kind = "new"
+            elif state[k] == (k, o, v):
+                kind = "unchanged"
+            else:
+                kind = "changed"
+            counts[(b, kind)] = counts.get((b, kind), 0) + 1
+    return counts
+
+
+batches = st.lists(
+    st.tuples(
+        st.one_of(st.none(), st.integers(1, 5)),
+        st.one_of(st.none(), st.integers(0, 2)),
+        st.one_of(st.none(), st.sampled_from(["a", "b"])),
+        st.integers(1, 3),
+    ),
+    min_size=1, max_size=30,
+)
+
+
+@SETTINGS
+@given(base=rows, deltas=batches)
+def test_classify_changes_matches_replay(spark, base, deltas):
+    b = spark.createDataFrame([(k, o, v) for k, o, v, _ in base], "k bigint, o int, v string")
+    d = spark.createDataFrame(deltas, "k bigint, o int, v string, batch int")
+    got = {(r.batch, r.change): r.rows for r in classify_changes(b, d, "k", "batch", ["o"]).collect()}
+    assert got == brute_changes(base, deltas)
