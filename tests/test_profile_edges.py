@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from tidyload.operators.joins import hot_keys
 from tidyload.operators.profiling import (
     approx_distinct_profile,
@@ -49,3 +54,16 @@ def test_hot_keys_are_bounded(spark):
     df = spark.createDataFrame([(i % 7,) for i in range(700)] + [(None,)] * 50, "k int")
     assert sorted(hot_keys(df, "k", share=0.1)) == list(range(7))
     assert len(hot_keys(df, "k", share=0.5)) <= 2
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.one_of(st.none(), st.sampled_from(["a", "B", "b", "é", "", " a"])), min_size=1, max_size=40))
+def test_frequency_profile_matches_counter(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "t string")
+    row = value_frequency_profile(spark, {"x": df}).first()
+    counts = Counter(v for v in values if v is not None)
+    if not counts:
+        assert (row.distinct_values, row.top_value, row.top_count) == (0, None, 0)
+    else:
+        top = min(counts.items(), key=lambda kv: (-kv[1], kv[0]))
+        assert (row.distinct_values, row.top_value, row.top_count) == (len(counts), top[0], top[1])
