@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,3 +32,8 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def hash_words(words: list[str] | list[bytes]) -> np.ndarray:
+    """A 64-bit hash of each word, the same in every process."""
+    return hash_array(np.array(words, dtype=object), categorize=False) if words else np.zeros(0, np.uint64)
