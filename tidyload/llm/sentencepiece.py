@@ -149,14 +149,18 @@ def decode(tokens: DataFrame, model: bytes, ids: str = "ids", into: str = "decod
     return rows.mapInArrow(run, T.StructType([*rows.schema.fields, T.StructField(into, T.StringType())]))
 
 
-def run_token_round_trip(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
-    """Encode every document, decode the ids again, and return a count and digests of both.
+def read_model(path: str | None = None) -> bytes:
+    """A model file's content, which the driver ships to the tasks.
 
-    ``model_path`` defaults to ``piece_bpe_32k.model`` in the folder that the environment variable TOKENIZER_DIR names. The
-    driver reads the file; tasks get its content.
+    ``path`` defaults to ``piece_bpe_32k.model`` in the folder that the environment variable TOKENIZER_DIR names.
     """
-    with open(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
-        model = file.read()
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
+def run_token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document, decode the ids again, and return a count and digests of both."""
+    model = read_model()
     return decode(encode(read(spark, folder, "documents"), model), model).select(
         "doc_id",
         F.expr("octet_length(ids) div 4").alias("n_tokens"),
