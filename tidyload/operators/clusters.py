@@ -1,28 +1,10 @@
-"""Clusters of rows linked by shared keys (connected components).
+"""Clusters of rows linked by shared keys.
 
 Rows are linked when they share a value of any link column (an id, a normalized
 email, a digits-only phone number). Each distinct (column, value) pair is a node
 and each row connects the nodes it holds, so rows without an id can still carry
-a chain between ids.
-
-Components are found with min-label propagation plus pointer jumping, all as
-DataFrame joins and grouped minimums:
-
-1. every node starts with its own label;
-2. each round a node takes the smallest label among itself and its neighbours,
-   then the label of that label (pointer jumping shortens chains);
-3. stop when no label changes.
-
-Labels only decrease and stay inside the component, so at the fixed point every
-node holds the smallest node of its component. The grouped minimum is combined
-map-side, so a node with a huge number of neighbours (one email on a third of
-all rows) is reduced inside each task before the shuffle. The join of the
-edges with the labels, whose edge side is laid out once and never re-shuffled,
-salts hot nodes over many tasks; so does the final join on the label a large
-component converges to. The pointer-jumping join re-shuffles both sides, so
-adaptive execution splits a skewed label there. Each round's labels
-are checkpointed to the shared checkpoint folder to cut the lineage, so a lost
-executor recomputes at most one round.
+a chain between ids. The clusters are the connected components of that graph, found
+in a number of rounds that grows with the logarithm of its size, however long its chains.
 """
 
 from __future__ import annotations
@@ -32,58 +14,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyload.operators.joins import SALT, hot_keys, salt_lookup, salt_rows, skew_safe_join
-
-MAX_ROUNDS = 200
+from tidyload.operators.components import connected_components
+from tidyload.operators.joins import skew_safe_join
 
 
 def _node(kind: str, value: Column) -> Column:
     return F.when(value.isNotNull(), F.concat(F.lit(kind + ":"), value.cast("string")))
 
 
-def link_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Connected components of an undirected graph given as ``src, dst`` text node pairs.
-
-    Returns ``node, label`` with the smallest node of each component as label.
-    Each round is one join of the edges with the labels, one grouped minimum
-    and one join with the previous labels for pointer jumping; the round's
-    labels carry a changed flag and are checkpointed, so the convergence test
-    reads the checkpoint instead of recomputing the round.
-    """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
-    # Edges into a hot node (one email on a third of all rows) are salted over many
-    # tasks, and the edge set is laid out by (node, salt) once; each round then moves
-    # only the labels, never the edges. The checkpoint keeps that partitioning.
-    hot = hot_keys(both, "dst")
-    both = salt_rows(both, "dst", hot).repartition("dst", SALT).checkpoint()
-    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        # Each node's candidates: its own label and every neighbour's label; keep the smallest,
-        # and carry the node's own label along to tell whether it changed.
-        offered = both.join(salt_lookup(labels.withColumnRenamed("node", "dst"), "dst", hot), ["dst", SALT]).select(
-            F.col("src").alias("node"), "label", F.lit(None).cast("string").alias("old")
-        )
-        hop = (
-            offered.unionByName(labels.select("node", "label", F.col("label").alias("old")))
-            .groupBy("node")
-            .agg(F.min("label").alias("label"), F.max("old").alias("old"))
-        )
-        # Pointer jumping: take the label of the label, looked up in the previous
-        # round's checkpointed labels so this round's aggregate is computed once.
-        # Nodes of a large component converge on one label. Both sides of this join are
-        # shuffled by the label, so adaptive execution splits a skewed label's partition.
-        jumped = hop.join(
-            labels.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left"
-        ).select("node", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label"), "old")
-        flagged = jumped.select("node", "label", (F.col("label") != F.col("old")).alias("changed")).checkpoint()
-        labels = flagged.select("node", "label")
-        if flagged.filter(F.col("changed")).isEmpty():
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-
-
 def key_clusters(df: DataFrame, id_col: str, links: Mapping[str, Column]) -> DataFrame:
     """One row per distinct non-NULL ``id_col``: the id and ``cluster_id``, the smallest id in its cluster.
 
@@ -95,7 +33,7 @@ def key_clusters(df: DataFrame, id_col: str, links: Mapping[str, Column]) -> Dat
     row_nodes = row_nodes.filter(F.size("ns") > 0).distinct()
     # A star from each row's first node to its other nodes (or a self edge) connects them.
     edges = row_nodes.select(F.col("ns")[0].alias("src"), F.explode("ns").alias("dst"))
-    labels = link_components(edges)
+    labels = connected_components(edges)
     ids = labels.filter(F.col("node").startswith("id:")).select(
         "label", F.substring(F.col("node"), 4, 1 << 30).cast(df.schema[id_col].dataType).alias(id_col)
     )

@@ -58,13 +58,15 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
 
 
 def salt_rows(df: DataFrame, key: str, hot: list, splits: int = SALT_SPLITS) -> DataFrame:
-    """Add ``__salt``: a deterministic split number in [0, splits) for rows of hot keys, 0 otherwise.
+    """Add ``__salt``: a deterministic split number in [0, splits) for rows of hot and NULL keys, 0 otherwise.
+
+    A NULL key matches nothing, so its rows can go anywhere.
 
     The split comes from a hash of the whole row, so a retried task sends every
     row to the same split again.
     """
     split = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(splits))
-    return df.withColumn(SALT, F.when(F.col(key).isin(hot), split).otherwise(F.lit(0)).cast("int"))
+    return df.withColumn(SALT, F.when(F.col(key).isNull() | F.col(key).isin(hot), split).otherwise(F.lit(0)).cast("int"))
 
 
 def salt_lookup(lookup: DataFrame, key: str, hot: list, splits: int = SALT_SPLITS) -> DataFrame:
@@ -89,7 +91,5 @@ def skew_safe_join(
     if lookup.count() <= broadcast_rows:
         return big.join(F.broadcast(lookup), key, how)
     hot = hot_keys(big, key, share)
-    if not hot:
-        return big.join(lookup, key, how)
     joined = salt_rows(big, key, hot, splits).join(salt_lookup(lookup, key, hot, splits), [key, SALT], how)
     return joined.drop(SALT)
