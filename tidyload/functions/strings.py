@@ -13,9 +13,14 @@ def strip_chars(col: Column | str, chars: str) -> Column:
     return F.translate(as_column(col), chars, "")
 
 
+def lower_text(col: Column | str) -> Column:
+    """Lower case by the Unicode full mapping, whatever the JVM's locale: 'İ' becomes 'i' and a combining dot."""
+    return F.collate(F.lower(F.collate(as_column(col), "UNICODE")), "UTF8_BINARY")
+
+
 def trimmed_lower(col: Column | str) -> Column:
     """Lower-case after trimming white space at both ends; empty results become NULL."""
-    v = F.lower(F.regexp_replace(as_column(col), r"^\s+|\s+$", ""))
+    v = lower_text(F.regexp_replace(as_column(col), r"^\s+|\s+$", ""))
     return F.when(v != "", v)
 
 
