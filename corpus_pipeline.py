@@ -1,7 +1,5 @@
 """Prepare a document corpus for training: five stages from raw documents to token ids.
 
-    python -c "import corpus_pipeline; ..."   # or call run(spark, folder) from a job
-
 ``run`` applies the stages to ``documents`` in turn. Each stage's result is written under the
 shared checkpoint folder and read again as the next one's input, so a stage that fails
 can be repeated alone.
