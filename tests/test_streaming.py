@@ -1,5 +1,5 @@
-"""Streams over arriving files: restarts lose and repeat nothing, and the daily totals
-follow the per-step watermark rule (checked against a brute-force model)."""
+"""Streams over arriving files: restarts lose and repeat nothing, wherever a run was stopped, and
+the daily totals follow the watermark rule per batch (checked against a brute-force model)."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidyload.operators.text import word_count
@@ -58,32 +59,72 @@ def brute_daily(rows):
     return totals
 
 
-def test_daily_amounts_follow_the_step_watermark(spark):
-    # Made-up arrivals: step 2 carries a row exactly 7 days behind step 1's latest date (kept),
-    # one 8 days behind (dropped), one dated after its arrival (invalid) and an unparsable date.
-    rows = [
-        (1, 1, "Deposit", "£10.00", "10/01/2025", 1, dt.datetime(2025, 1, 31, 2, 15)),
-        (2, 1, "Deposit", "5", "20/01/2025", 1, dt.datetime(2025, 1, 31, 2, 15)),
-        (3, 1, "Deposit", "1", "13/01/2025", 2, dt.datetime(2025, 3, 2, 2, 15)),
-        (4, 1, "Deposit", "2", "12/01/2025", 2, dt.datetime(2025, 3, 2, 2, 15)),
-        (5, 1, "Deposit", "3", "05/03/2025", 2, dt.datetime(2025, 3, 2, 2, 15)),
-        (6, 1, "Deposit", "4", "bad", 2, dt.datetime(2025, 3, 2, 2, 15)),
-        (7, 1, "Deposit", None, "01/03/2025", 2, dt.datetime(2025, 3, 2, 2, 15)),
-        (8, 1, "Deposit", "7", "21/02/2025", 3, dt.datetime(2025, 4, 1, 2, 15)),
-        (9, 1, "Deposit", "8", "20/02/2025", 3, dt.datetime(2025, 4, 1, 2, 15)),
-    ]
-    df = spark.createDataFrame(rows, TXN_SCHEMA)
+# Made-up arrivals: batch 2 carries a row exactly 7 days behind batch 1's latest date (kept),
+# one 8 days behind (dropped), one dated after its arrival (invalid) and an unparsable date.
+ARRIVALS = [
+    (1, 1, "Deposit", "£10.00", "10/01/2025", 1, dt.datetime(2025, 1, 31, 2, 15)),
+    (2, 1, "Deposit", "5", "20/01/2025", 1, dt.datetime(2025, 1, 31, 2, 15)),
+    (3, 1, "Deposit", "1", "13/01/2025", 2, dt.datetime(2025, 3, 2, 2, 15)),
+    (4, 1, "Deposit", "2", "12/01/2025", 2, dt.datetime(2025, 3, 2, 2, 15)),
+    (5, 1, "Deposit", "3", "05/03/2025", 2, dt.datetime(2025, 3, 2, 2, 15)),
+    (6, 1, "Deposit", "4", "bad", 2, dt.datetime(2025, 3, 2, 2, 15)),
+    (7, 1, "Deposit", None, "01/03/2025", 2, dt.datetime(2025, 3, 2, 2, 15)),
+    (8, 1, "Deposit", "7", "21/02/2025", 3, dt.datetime(2025, 4, 1, 2, 15)),
+    (9, 1, "Deposit", "8", "20/02/2025", 3, dt.datetime(2025, 4, 1, 2, 15)),
+]
+
+
+def daily_totals(spark, w):
+    schema = spark.createDataFrame([], TXN_SCHEMA).schema
+    got = jobs.daily_amount_stream(spark, f"{w}/in", schema, f"{w}/state", f"{w}/ck")
+    return {r.day: (r.transactions, r.amount_total) for r in got.collect()}
+
+
+def expected_daily_totals():
+    return brute_daily([(r[5], _day(r[4]), _money(r[3]), r[6].date()) for r in ARRIVALS])
+
+
+def test_daily_amounts_follow_the_batch_watermark(spark):
+    df = spark.createDataFrame(ARRIVALS, TXN_SCHEMA)
     w = work()
     arrive(df, f"{w}/in", [1, 2])
-    jobs.daily_amount_stream(spark, f"{w}/in", df.schema, f"{w}/state", f"{w}/ck")
+    daily_totals(spark, w)
     arrive(df, f"{w}/in", [3])
-    got = {r.day: (r.transactions, r.amount_total)
-           for r in jobs.daily_amount_stream(spark, f"{w}/in", df.schema, f"{w}/state", f"{w}/ck").collect()}
-    parsed = [(r[5], _day(r[4]), _money(r[3]), r[6].date()) for r in rows]
-    assert got == brute_daily(parsed)
+    got = daily_totals(spark, w)
+    assert got == expected_daily_totals()
     assert dt.date(2025, 1, 13) in got and dt.date(2025, 1, 12) not in got
 
 
+@pytest.mark.parametrize("order", [range(9), reversed(range(9))], ids=["ascending", "descending"])
+def test_daily_amounts_do_not_depend_on_files(spark, order):
+    w = work()
+    for i in order:
+        spark.createDataFrame([ARRIVALS[i]], TXN_SCHEMA).coalesce(1).write.mode("append").parquet(f"{w}/in")
+    assert daily_totals(spark, w) == expected_daily_totals()
+
+
+def stop_after_writing(monkeypatch, epoch):
+    """Let a run fail in ``epoch`` once its state is written, before its progress is recorded."""
+    wrote = jobs._OwnVersions.wrote
+
+    def fail(self, epoch_id):
+        if epoch_id == epoch:
+            raise RuntimeError("stopped")
+        wrote(self, epoch_id)
+
+    monkeypatch.setattr(jobs._OwnVersions, "wrote", fail)
+
+
+def test_daily_amounts_survive_a_stop_in_mid_step(spark, monkeypatch):
+    w = work()
+    arrive(spark.createDataFrame(ARRIVALS, TXN_SCHEMA), f"{w}/in", [1, 2, 3])
+    with monkeypatch.context() as patch:
+        stop_after_writing(patch, 1)
+        with pytest.raises(Exception, match="stopped"):
+            daily_totals(spark, w)
+    assert daily_totals(spark, w) == expected_daily_totals()
+
+
 def _day(text):
     try:
         d, m, y = text.split("/")
@@ -110,6 +151,43 @@ def test_word_count_stream_equals_batch(spark, sf01):
     assert sorted(got.collect()) == sorted(word_count(notes, "line_text").collect())
 
 
+def test_word_count_survives_a_stop_in_mid_step(spark, monkeypatch):
+    # Made-up lines.
+    lines = spark.createDataFrame([(i, f"a b{i % 3} c") for i in range(12)], "line_id long, line_text string")
+    w = work()
+    lines.repartitionByRange(3, "line_id").write.parquet(f"{w}/in")
+    args = (spark, f"{w}/in", lines.schema, "line_text", f"{w}/changes", f"{w}/ck")
+    writer = jobs._changelog_writer
+
+    def failing(changes):
+        def write(batch, epoch_id):
+            writer(changes)(batch, epoch_id)
+            if epoch_id == 1:
+                raise RuntimeError("stopped")
+        return write
+
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "_changelog_writer", failing)
+        with pytest.raises(Exception, match="stopped"):
+            jobs.word_count_stream(*args)
+    assert sorted(jobs.word_count_stream(*args).collect()) == sorted(word_count(lines, "line_text").collect())
+
+
+def test_account_upserts_survive_a_stop_in_mid_step(spark, sf01, monkeypatch):
+    base = read_table(spark, sf01, "bank_accounts")
+    deltas = read_table(spark, sf01, "account_deltas")
+    w = work()
+    arrive(deltas, f"{w}/in", [1, 2, 3])
+    args = (spark, base, f"{w}/in", deltas.schema, f"{w}/state", f"{w}/ck")
+    with monkeypatch.context() as patch:
+        stop_after_writing(patch, 1)
+        with pytest.raises(Exception, match="stopped"):
+            jobs.account_upsert_stream(*args)
+    got = jobs.account_upsert_stream(*args)
+    expected = upsert_latest(ranked_accounts(base, deltas.filter("batch_no <= 3")), "account_id", ACCOUNT_ORDER)
+    assert sorted(got.collect(), key=str) == sorted(expected.collect(), key=str)
+
+
 def test_account_upserts_equal_batch_upsert(spark, sf01):
     base = read_table(spark, sf01, "bank_accounts")
     deltas = read_table(spark, sf01, "account_deltas")

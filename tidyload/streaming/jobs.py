@@ -11,7 +11,7 @@ loses nor repeats a file.
   micro-batch writes the groups it changed to its own ``epoch=<id>`` folder
   (overwritten if the epoch is replayed), and ``latest_rows`` reads the newest
   version of each group.
-* ``daily_amount_stream``: per-day totals with a per-step watermark, kept as
+* ``daily_amount_stream``: per-day totals with a watermark per delta batch, kept as
   versioned state (see its docstring for why Spark's watermark is not used).
 * ``account_upsert_stream``: merge each arriving batch into a versioned state
   table by key (``state/v=<epoch>``). A replayed epoch recomputes the same
@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,12 +86,19 @@ def latest_rows(spark: SparkSession, changes: str, keys: Sequence[str], values:
     return latest.select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])
 
 
-def _daily_state_before(spark: SparkSession, state: str, epoch_id: int):
-    prior = [v for v in _versions(spark, state) if v < epoch_id]
-    if not prior:
-        return None, None
-    path = f"{state}/v={prior[-1]}"
-    return spark.read.parquet(f"{path}/totals"), spark.read.parquet(f"{path}/mark").first()[0]
+def _without_late_days(totals: DataFrame, max_days_behind: int) -> DataFrame:
+    """Drop days more than ``max_days_behind`` days before the latest day of earlier batches.
+
+    A dropped day is older than a kept one, so it never decides what is late in
+    other batches, and dropping can be repeated on every step.
+    """
+    # One row per batch, so the window over all of them stays small.
+    earlier = Window.orderBy(F.col("batch_no").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    marks = totals.groupBy("batch_no").agg(F.max("day").alias("latest")).select(
+        F.col("batch_no").alias("__batch"), F.date_sub(F.max("latest").over(earlier), max_days_behind).alias("__mark")
+    )
+    joined = totals.join(marks, F.col("batch_no").eqNullSafe(F.col("__batch")))
+    return joined.filter(F.col("__mark").isNull() | (F.col("day") >= F.col("__mark"))).select(totals.columns)
 
 
 def daily_amount_stream(
@@ -101,40 +108,35 @@ def daily_amount_stream(
     """Running per-day counts and amount totals; invalid and too-late rows are dropped.
 
     A row is invalid when its date does not parse or lies after the calendar
-    day its file arrived. The watermark left by a step is the latest kept date
-    so far minus ``max_days_behind`` days; a later step drops rows dated before
-    it, and nothing is late in the first step.
-
-    Spark's built-in watermark cannot be used here: a stateful operator drops
-    late rows against the watermark of the micro-batch before the previous
-    one, one step later than this rule. The state is therefore kept explicitly:
-    each micro-batch writes a new version ``v=<epoch>`` holding the per-day
-    totals and the latest kept date, computed from the version before it, so a
-    replayed epoch rewrites the same version.
+    day its file arrived. It is too late when it is dated more than
+    ``max_days_behind`` days before the latest valid date of the batches before
+    its own; nothing is late in the first batch. Rows without ``batch_no`` count as
+    a batch before all others. A batch may arrive in any number of files and in any order.
+
+    Spark's built-in watermark cannot be used here: it knows micro-batches, not
+    delta batches, and drops late rows one step later than this rule. The state
+    is therefore kept explicitly: each micro-batch writes a new version
+    ``v=<epoch>`` with the totals per batch and day, computed from the version
+    before it, so a replayed epoch rewrites the same version.
     """
     own = _OwnVersions(spark, state)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        totals, mark = _daily_state_before(spark, state, epoch_id)
         valid = batch.select(
+            "batch_no",
             parse_date("transaction_date").alias("day"),
-            parse_money("amount").alias("amount"),
+            parse_money("amount").cast("double").alias("amount_total"),
             F.to_date("received_at").alias("arrived"),
-        ).filter(F.col("day").isNotNull() & (F.col("day") <= F.col("arrived")))
-        if mark is not None:
-            valid = valid.filter(F.col("day") >= F.date_sub(F.lit(mark), max_days_behind))
-        step = valid.groupBy("day").agg(
-            F.count(F.lit(1)).alias("transactions"), F.sum(F.col("amount").cast("double")).alias("amount_total")
-        )
-        merged = step if totals is None else totals.unionByName(step)
-        merged = merged.groupBy("day").agg(
-            F.sum("transactions").cast("bigint").alias("transactions"), F.sum("amount_total").alias("amount_total")
+        ).filter(F.col("day") <= F.col("arrived"))
+        totals = valid.groupBy("batch_no", "day").agg(
+            F.count(F.lit(1)).alias("transactions"), F.sum("amount_total").alias("amount_total")
         )
-        path = f"{state}/v={epoch_id}"
-        merged.write.mode("overwrite").parquet(f"{path}/totals")
-        latest = merged.agg(F.max("day").alias("mark"))
-        latest.write.mode("overwrite").parquet(f"{path}/mark")
-        spark.createDataFrame([(epoch_id,)], "epoch int").write.mode("overwrite").parquet(f"{path}/done")
+        prior = [v for v in _versions(spark, state) if v < epoch_id]
+        if prior:
+            totals = spark.read.parquet(f"{state}/v={prior[-1]}").unionByName(totals).groupBy("batch_no", "day").agg(
+                F.sum("transactions").alias("transactions"), F.sum("amount_total").alias("amount_total")
+            )
+        _without_late_days(totals, max_days_behind).write.mode("overwrite").parquet(f"{state}/v={epoch_id}")
         own.wrote(epoch_id)
 
     query = (
@@ -148,7 +150,9 @@ def daily_amount_stream(
     done = _versions(spark, state)
     if not done:
         return spark.createDataFrame([], "day date, transactions bigint, amount_total double")
-    return spark.read.parquet(f"{state}/v={done[-1]}/totals")
+    return spark.read.parquet(f"{state}/v={done[-1]}").groupBy("day").agg(
+        F.sum("transactions").alias("transactions"), F.sum("amount_total").alias("amount_total")
+    )
 
 
 def word_count_stream(
@@ -163,15 +167,9 @@ def word_count_stream(
 
 
 def _versions(spark: SparkSession, state: str) -> list[int]:
-    """Committed state versions: a version counts once its last part was written completely."""
-    names = fs.subfolders(spark, state)
-    done = []
-    for n in names:
-        if n.startswith("v="):
-            path = f"{state}/{n}"
-            if fs.is_complete(spark, path) or fs.is_complete(spark, f"{path}/done"):
-                done.append(int(n[2:]))
-    return sorted(done)
+    """State versions that were written completely."""
+    names = [n for n in fs.subfolders(spark, state) if n.startswith("v=")]
+    return sorted(int(n[2:]) for n in names if fs.is_complete(spark, f"{state}/{n}"))
 
 
 class _OwnVersions:
