@@ -8,20 +8,22 @@ happens to be larger. A word is evidence by how far its log-likelihood ratio exc
 long texts. A text's evidence is the mean over its words. A logistic curve, fitted on
 a fold that no count saw, turns it into a probability.
 
-The counts come from every labelled document outside the held-out and the fitting
-fold. Spark gathers them; the finished model holds ``GRAMS`` letter groups at most.
+The models are tables that Spark counts, smooths and joins, so they hold every letter
+group of every labelled document outside the held-out and the fitting fold, however
+many those are. Each different word of the corpus is judged once. The texts then only
+look up words that are evidence.
 """
 
 from __future__ import annotations
 
-import math
 import re
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidyload.llm.common import fold, read, written
@@ -31,12 +33,11 @@ ORDER = 5
 DISCOUNT = 0.75
 # Log-likelihood ratio from which a word counts as toxic evidence.
 CLEAR = 2.0
-# Letter groups in the finished model, the most frequent first; rarer ones are left to the shared counts.
-GRAMS = 400_000
-# Labels that are broadcast to the texts; more of them are joined by a shuffle.
-LABELS = 1_000_000
-# Words whose evidence a task remembers before it starts anew; results do not depend on it.
+# Rows of labels, letter groups or words that are broadcast; more of them are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
+# Words that a task remembers before it starts anew; results do not depend on it.
 MEMORY = 300_000
+FILTER_BITS = 22
 # The fold that fits the logistic curve, and the width of its bins of evidence.
 FITTING_FOLD = 1
 BIN = 0.005
@@ -44,111 +45,109 @@ WORD = re.compile(r"[^\W\d_]+")
 START, END = "^", "$"
 
 
-def letter_groups(word: str) -> list[str]:
-    """Each letter of ``word``, and its end, with the four letters before it."""
-    padded = START * (ORDER - 1) + word + END
-    return [padded[i : i + ORDER] for i in range(len(word) + 1)]
-
-
-def count_groups(labelled: DataFrame) -> DataFrame:
-    """``gram, toxic, ordinary``: occurrences of every letter group in rows of ``text, toxic``."""
+def count_words(docs: DataFrame) -> DataFrame:
+    """``word, toxic, ordinary``: occurrences of every word in rows of ``text, toxic``, by label; a NULL label counts for neither."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            words = (Counter(), Counter())
+            words = {1: Counter(), 0: Counter(), None: Counter()}
             for text, toxic in zip(*b.columns, strict=True):
-                words[0 if toxic.as_py() == 1 else 1].update(WORD.findall(text.as_py().lower()))
-            grams: dict[str, list[int]] = defaultdict(lambda: [0, 0])
-            for kind in (0, 1):
-                for word, n in words[kind].items():
-                    for gram in letter_groups(word):
-                        grams[gram][kind] += n
-            if grams:
-                counts = np.array(list(grams.values()), np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(list(grams), pa.string()), pa.array(counts[:, 0]), pa.array(counts[:, 1])],
-                                                 ["gram", "toxic", "ordinary"])
-
-    rows = labelled.select("text", "toxic").filter("text is not null and toxic in (0, 1)")
-    counted = rows.mapInArrow(run, "gram string, toxic long, ordinary long")
-    return counted.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-
-
-def evidence_table(counts: Iterable[tuple[str, int, int]]) -> dict[str, float]:
-    """Log-likelihood ratio, toxic over ordinary, of the last letter of every counted group after the others."""
-    counts = list(counts)
-    # Continuation counts: in how many different longer groups a shorter one occurs.
-    after: list[Counter] = [Counter() for _ in range(ORDER)]
-    longer = {gram for gram, _, _ in counts}
-    for size in range(ORDER - 1, 0, -1):
-        after[size].update(gram[1:] for gram in longer)
-        longer = set(after[size])
-    # Totals and numbers of different letters after each context, for continuations and for each class and both.
-    continued, classes = [_Contexts(a.items()) for a in after], []
-    for pick in (lambda t, o: t, lambda t, o: o, lambda t, o: t + o):
-        classes.append(_Contexts((gram, pick(t, o)) for gram, t, o in counts))
-
-    def shared(gram: str, n: int) -> float:
-        p = 1 / (len(after[1]) + 1)
-        for size in range(1, ORDER):
-            part = gram[-size:]
-            p = continued[size].smoothed(part, after[size][part], p)
-        return classes[2].smoothed(gram, n, p)
-
-    table = {}
-    for gram, toxic, ordinary in counts:
-        p = shared(gram, toxic + ordinary)
-        table[gram] = math.log(classes[0].smoothed(gram, toxic, p) / classes[1].smoothed(gram, ordinary, p))
-    return table
-
-
-class _Contexts:
-    """Counts of what follows each context."""
-
-    def __init__(self, counts: Iterable[tuple[str, int]]):
-        self.total, self.different = Counter(), Counter()
-        for gram, n in counts:
-            if n:
-                self.total[gram[:-1]] += n
-                self.different[gram[:-1]] += 1
-
-    def smoothed(self, gram: str, n: int, backoff: float) -> float:
-        """Discounted share of the last letter after its context, plus the discounts spread by ``backoff``."""
-        total = self.total[gram[:-1]]
-        if not total:
-            return backoff
-        return (max(n - DISCOUNT, 0) + DISCOUNT * self.different[gram[:-1]] * backoff) / total
-
-
-class _Words(dict):
-    """Evidence of each word met so far: its log-likelihood ratio above ``CLEAR``, or 0."""
-
-    def __init__(self, table: dict[str, float]):
-        super().__init__()
-        self.table = table
+                words[toxic.as_py()].update(WORD.findall(text.as_py().lower()))
+            found = list(words[1].keys() | words[0].keys() | words[None].keys())
+            counts = [pa.array([words[kind][w] for w in found], pa.int64()) for kind in (1, 0)]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), *counts], ["word", "toxic", "ordinary"])
 
-    def __missing__(self, word: str) -> float:
-        if len(self) >= MEMORY:
-            self.clear()
-        get = self.table.get
-        self[word] = value = max(0.0, sum([get(g, 0.0) for g in letter_groups(word)]) - CLEAR)
-        return value
+    rows = docs.select("text", F.col("toxic").cast("int")).filter("text is not null")
+    counted = rows.mapInArrow(run, "word string, toxic long, ordinary long")
+    return counted.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
 
-def text_evidence(docs: DataFrame, table: dict[str, float]) -> DataFrame:
-    """``doc_id, evidence``: the mean evidence of each text's words, 0 for texts without words."""
-    shipped = docs.sparkSession.sparkContext.broadcast(table)
+def letter_groups(word: str) -> Column:
+    """Each letter of the column ``word``, and its end, with the four letters before it."""
+    padded = F.concat(F.lit(START * (ORDER - 1)), F.col(word), F.lit(END))
+    return F.transform(F.sequence(F.lit(1), F.length(word) + 1), lambda i: F.substring(padded, i, F.lit(ORDER)))
+
+
+def _smoothed(n: Column, backoff: Column) -> Column:
+    """Discounted share of a group's last letter after its context, plus the discounts spread by ``backoff``."""
+    context = Window.partitionBy(F.expr("left(gram, length(gram) - 1)"))  # as many rows as there are letters, at most
+    total, different = F.sum(n).over(context), F.count_if(n > 0).over(context)
+    share = (F.greatest(n - DISCOUNT, F.lit(0.0)) + DISCOUNT * different * backoff) / total
+    return F.when(total > 0, share).otherwise(backoff)
+
+
+def group_evidence(words: DataFrame) -> DataFrame:
+    """``gram, ratio``: log-likelihood ratio, toxic over ordinary, of the last letter of every group after the others.
+
+    ``words`` has ``word, toxic, ordinary``; words of neither class are ignored.
+    """
+    seen = words.filter("toxic + ordinary > 0").select(F.explode(letter_groups("word")).alias("gram"), "toxic", "ordinary")
+    grams = written(seen.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "toxicity-groups")
+    # Continuation counts: in how many different longer groups a shorter one occurs.
+    shorter = [grams]
+    for _ in range(ORDER - 1):
+        shorter.append(shorter[-1].groupBy(F.expr("substring(gram, 2)").alias("gram")).agg(F.count(F.lit(1)).alias("n")))
+    letters = shorter.pop()
+    known = letters.select("gram", _smoothed(F.col("n"), 1 / (F.count(F.lit(1)).over(Window.partitionBy(F.lit(0))) + 1)).alias("p"))
+    while shorter:
+        lower = written(known.select(F.col("gram").alias("rest"), F.col("p").alias("backoff")), "toxicity-backoff")
+        longer = shorter.pop().withColumn("rest", F.expr("substring(gram, 2)")).join(lower, "rest")
+        if shorter:
+            known = longer.select("gram", _smoothed(F.col("n"), F.col("backoff")).alias("p"))
+    both = longer.withColumn("p", _smoothed(F.col("toxic") + F.col("ordinary"), F.col("backoff")))
+    return both.select("gram", F.log(_smoothed(F.col("toxic"), F.col("p")) / _smoothed(F.col("ordinary"), F.col("p"))).alias("ratio"))
+
+
+def word_evidence(words: DataFrame, groups: DataFrame) -> DataFrame:
+    """``word, value`` of every word whose log-likelihood ratio exceeds ``CLEAR``, and by how much."""
+    parts = words.select("word", F.explode(letter_groups("word")).alias("gram"))
+    ratios = join_small(parts, groups, ["gram"], "inner", BROADCAST_ROWS).groupBy("word").agg((F.sum("ratio") - CLEAR).alias("value"))
+    return ratios.filter("value > 0")
+
+
+def text_evidence(docs: DataFrame, evidence: DataFrame) -> DataFrame:
+    """``doc_id, evidence``: the mean evidence of each text's words, 0 for texts without words.
+
+    A filter of fixed size lets through the words that can be in ``evidence``; only those are joined.
+    """
+    slots = evidence.select(F.crc32("word").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)).alias("slot")).distinct()
+    filled = np.zeros(1 << FILTER_BITS, bool)
+    filled[slots.toPandas()["slot"].to_numpy(dtype=np.int64)] = True  # at most as many rows as the filter has places
+    shipped = docs.sparkSession.sparkContext.broadcast(filled)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Words(shipped.value)
+        known = _Filter(shipped.value)
         for b in batches:
-            values = []
+            sizes, found = [], []
             for text in b.column(1):
                 words = WORD.findall((text.as_py() or "").lower())
-                values.append(sum([known[w] for w in words]) / max(1, len(words)))
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(values, pa.float64())], ["doc_id", "evidence"])
+                sizes.append(len(words))
+                found.append([w for w in words if known[w]])
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(sizes, pa.int64()), pa.array(found, pa.list_(pa.string()))], ["doc_id", "words", "found"])
 
     rows = docs.select("doc_id", "text")
-    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, evidence double")
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    # Rows are numbered, since a doc_id may be missing or repeated.
+    texts = written(rows.mapInArrow(run, f"doc_id {kind}, words long, found array<string>").withColumn("row", F.monotonically_increasing_id()), "toxicity-words")
+    met = join_small(texts.select("row", F.explode("found").alias("word")), evidence, ["word"], "inner", BROADCAST_ROWS)
+    sums = written(met.groupBy("row").agg(F.sum("value").alias("value")), "toxicity-sums")
+    return texts.select("row", "doc_id", "words").join(sums, "row", "left").select(
+        "doc_id", F.coalesce(F.round(F.col("value") / F.col("words"), 9), F.lit(0.0)).alias("evidence")
+    )
+
+
+class _Filter(dict):
+    """Whether each word met so far may be evidence."""
+
+    def __init__(self, filled: np.ndarray):
+        super().__init__()
+        self.filled = filled
+
+    def __missing__(self, word: str) -> bool:
+        if len(self) >= MEMORY:
+            self.clear()
+        self[word] = may = bool(self.filled[crc32(word.encode()) & (len(self.filled) - 1)])
+        return may
 
 
 def fit_curve(bins: list[tuple[float, int, int]]) -> tuple[float, float]:
@@ -180,11 +179,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     known = labels.select("doc_id", "toxic").filter("toxic in (0, 1)").dropDuplicates(["doc_id"])
-    teaching = join_small(docs.filter(~fold().isin(0, FITTING_FOLD)), known.filter(~fold().isin(0, FITTING_FOLD)), ["doc_id"], "inner", LABELS)
-    total = F.col("toxic") + F.col("ordinary")
-    frequent = count_groups(teaching).orderBy(total.desc(), "gram").limit(GRAMS)
-    table = evidence_table((r["gram"], r["toxic"], r["ordinary"]) for r in frequent.toLocalIterator())
-    scored = written(text_evidence(docs, table), "toxicity-evidence")
+    teaching = known.filter(~fold().isin(0, FITTING_FOLD))
+    words = written(count_words(join_small(docs, teaching, ["doc_id"], "left", BROADCAST_ROWS)), "toxicity-vocabulary")
+    groups = written(group_evidence(words), "toxicity-evidence")
+    evidence = written(word_evidence(words, groups), "toxicity-expressions")
+    scored = written(text_evidence(docs, evidence), "toxicity-texts")
     fitting = scored.filter(fold() == FITTING_FOLD).join(known, "doc_id")
     bins = fitting.groupBy((F.round(F.col("evidence") / BIN) * BIN).alias("x")).agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n"))
     slope, offset = fit_curve([(r["x"], r["toxic"], r["n"]) for r in bins.collect()])
