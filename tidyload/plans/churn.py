@@ -8,7 +8,8 @@ only from the account's own cleaned columns other than churn:
 * days since the epoch of the last activity and of the opening (-1 when
   missing) and the gap between them; the trees turn absolute days into
   dormancy thresholds;
-* the credit card label and the trimmed, upper-cased account type, one-hot.
+* the credit card label and the trimmed, upper-cased account type, hashed into a
+  fixed number of slots.
 
 Accounts whose id is divisible by five are held out: the model is trained on
 the other labelled rows (a gradient-boosted tree ensemble, trained by Spark
@@ -20,7 +21,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from tidyload.sources.tables import read_table
 
 NUMERIC_FEATURES = ["balance_value", "balance_missing", "last_day", "open_day", "active_days"]
 CATEGORY_FEATURES = ["card", "kind"]
+CATEGORY_SLOTS = 64
 
 
 def churn_label(raw: Column) -> Column:
@@ -57,16 +59,11 @@ def churn_features(cleaned: DataFrame) -> DataFrame:
 
 
 def churn_pipeline(seed: int = 7) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORY_FEATURES]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_ix" for c in CATEGORY_FEATURES], outputCols=[f"{c}_oh" for c in CATEGORY_FEATURES],
-        handleInvalid="keep",
-    )
-    assembler = VectorAssembler(
-        inputCols=NUMERIC_FEATURES + [f"{c}_oh" for c in CATEGORY_FEATURES], outputCol="features"
-    )
+    # Hashing needs no list of all categories, so a free-text account type cannot widen the features.
+    hasher = FeatureHasher(inputCols=CATEGORY_FEATURES, outputCol="categories", numFeatures=CATEGORY_SLOTS)
+    assembler = VectorAssembler(inputCols=[*NUMERIC_FEATURES, "categories"], outputCol="features")
     model = GBTClassifier(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, stepSize=0.1, seed=seed)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[hasher, assembler, model])
 
 
 def held_out(account_id: Column) -> Column:
