@@ -38,7 +38,7 @@ REJECTED = 0.001
 # Multiple of an even guess from which no prediction is rejected.
 CHANCE = 1.25
 # Bytes of text hashed at once.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 UNKNOWN = "und"
 
 
