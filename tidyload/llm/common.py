@@ -10,12 +10,26 @@ from pyspark.sql import functions as F
 from tidyload.session import work_dir
 
 FOLDS = 5
+# Most bytes of rows that Spark hands a Python task at once.
+BATCH_BYTES = 4 << 20
+BATCH_LIMIT, SPARK_DEFAULT = "spark.sql.execution.arrow.maxBytesPerBatch", "67108864b"
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Hand Python tasks at most ``BATCH_BYTES`` of rows at once, unless the session has a limit of its own.
+
+    A batch is held by the executor and by its Python task, in several copies. Spark's default suits
+    short rows; with whole texts, two tasks would take hundreds of megabytes. Results are
+    computed after an operator has returned, so the setting stays. No result depends on it.
+    """
+    if spark.conf.get(BATCH_LIMIT) == SPARK_DEFAULT:
+        spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
+
+
 def fold(doc_id: str = "doc_id") -> Column:
     """The fold, 0 to 4, of a document: CRC-32 of its id as text. Fold 0 is held out of all training."""
     return F.crc32(F.col(doc_id).cast("string")) % FOLDS

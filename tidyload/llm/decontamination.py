@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyload.llm.common import hash_words, read, written
+from tidyload.llm.common import bound_batches, hash_words, read, written
 from tidyload.operators.joins import join_small
 
 # Word positions that each mask looks at, in a window of twelve words.
@@ -125,6 +125,7 @@ def leaked_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     all of them, in matching windows. Rows without id or text match nothing; repeated rows count once.
     Items shorter than ``FEWEST_WORDS`` words are ignored. Other columns are left out.
     """
+    bound_batches(docs.sparkSession)
     seeds = written(benchmark_seeds(items.filter("item_id is not null").dropDuplicates(["item_id", "text"])), "benchmark-seeds")
     filled = np.zeros(1 << FILTER_BITS, bool)
     low = F.col("seed").bitwiseAND(F.lit((1 << FILTER_BITS) - 1).cast("long"))

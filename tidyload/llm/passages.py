@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidyload.llm.common import hash_words, read, written
+from tidyload.llm.common import bound_batches, hash_words, read, written
 
 # Fewest words of a run of repeated units that is removed.
 MIN_WORDS = 30
@@ -87,6 +87,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     without ``doc_id``, come back as they are. Rows that repeat a ``doc_id`` are taken for one
     document and cut alike. All other columns stay, except one already named ``removed``, which is replaced.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.drop("removed")
     found = written(unit_digests(docs), "passage-units")
     shared = found.groupBy("digest").agg(F.min(F.struct("doc_id", "unit")).alias("first"), F.count(F.lit(1)).alias("n"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidyload.llm.common import read
+from tidyload.llm.common import bound_batches, read
 
 MARKER = "▁"
 # Words a task's table may hold before it starts anew; results do not depend on it.
@@ -129,6 +129,7 @@ def encode(texts: DataFrame, model: bytes, key: str = "doc_id", text: str = "tex
             ids = (begin + x + end for texts in _blocks(b.column(1)) for x in table.ids(texts))
             yield from _batches(b.column(0), ids, [key, "ids"])
 
+    bound_batches(texts.sparkSession)
     rows = texts.select(key, text)
     return rows.mapInArrow(run, f"`{key}` {rows.schema[key].dataType.simpleString()}, ids binary")
 
@@ -138,6 +139,7 @@ def decode(tokens: DataFrame, model: bytes, ids: str = "ids", into: str = "decod
 
     NULL ids give an empty text. A column already named as ``into`` is replaced.
     """
+    bound_batches(tokens.sparkSession)
     rows = tokens.drop(into)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyload.llm.common import hash_words, read, written
+from tidyload.llm.common import bound_batches, hash_words, read, written
 from tidyload.operators.components import connected_components
 
 # A shingle in more documents than this is frequent and is indexed in pairs.
@@ -164,6 +164,7 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     fewer words is one shingle; NULL, empty and blank texts have none and link with nothing. Rows
     that repeat a ``doc_id`` should have one text. A row without ``doc_id`` gets no component. Other columns are left out.
     """
+    bound_batches(docs.sparkSession)
     sets = written(document_sets(docs, words, percent), "shingle-sets")
     alike = sets.filter("n > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
     alike = written(alike.filter("first is not null"), "shingle-classes")
