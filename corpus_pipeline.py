@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidyload.llm.common import read, written
 from tidyload.llm.decontamination import leaked_passages
-from tidyload.llm.language import fit_languages, predict_languages
+from tidyload.llm.language import fit_languages, keep_known_languages
 from tidyload.llm.passages import remove_repeated_passages
 from tidyload.llm.sentencepiece import decode, encode, read_model
 from tidyload.llm.shingle_join import link_near_duplicates
@@ -24,7 +24,7 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those whose language the model cannot tell."""
-    return _without(docs, predict_languages(docs, fit_languages(docs)).filter("not accepted"))
+    return keep_known_languages(docs, fit_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,10 +18,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyload.llm.common import FOLDS, fold, read
+from tidyload.llm.common import FOLDS, bound_batches, fold, read
 
 BITS = 15
 BUCKETS = 2 << BITS  # one half for each subword length
@@ -123,6 +123,7 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     texts. Rows without text or lang are ignored, and so are languages with fewer than
     ``FEWEST`` rows. With nothing to learn from, the model knows no language.
     """
+    bound_batches(docs.sparkSession)
     usable = docs.select("doc_id", "text", "lang").filter((fold() != 0) & F.col("text").isNotNull() & F.col("lang").isNotNull())
     counts = usable.groupBy("lang").count().filter(F.col("count") >= FEWEST).orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
     languages = sorted(r["lang"] for r in counts)
@@ -150,36 +151,43 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     return model
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id, lang_pred, score, accepted`` for every row of ``doc_id, text``.
+def language_of(text: str, model: LanguageModel) -> Column:
+    """A struct ``lang_pred, score, accepted`` for the text in column ``text``.
 
     Texts that are NULL, empty or without any letter get ``und``, score 0 and are not accepted; the
     others get the likeliest learned language and its probability, accepted from the calibrated score on.
-    Without learned languages every text gets ``und``. Other columns are left out.
+    Without learned languages every text gets ``und``.
     """
-    learned = len(model.languages) > 0
-    readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)) & F.lit(learned)
-    rows = docs.select("doc_id", F.when(readable, F.col("text")).alias("text"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("struct<lang_pred: string, score: double, accepted: boolean>")
+    def run(texts: pa.Array) -> pa.Array:
         names = np.array([*model.languages, UNKNOWN], dtype=object)
-        for b in batches:
-            known = np.flatnonzero(b.column(1).is_valid().to_numpy(zero_copy_only=False))
-            best, score, done = np.full(b.num_rows, len(model.languages)), np.zeros(b.num_rows), 0
-            for texts in _blocks(b.column(1)[int(i)].as_py() for i in known):
-                buckets, starts = subwords(texts)
-                sums = np.add.reduceat(model.scores[buckets[:, 0]] + model.scores[buckets[:, 1]], starts, axis=0, dtype=np.float64)
-                sizes = 2 * np.diff([*starts, len(buckets)])
-                p = _softmax((sums / sizes[:, None] + model.bias) / model.temperature)
-                at = known[done : done + len(texts)]
-                best[at], score[at] = p.argmax(axis=1), p.max(axis=1)
-                done += len(texts)
-            accepted = (best < len(model.languages)) & (score >= model.accept)
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(names[best], pa.string()), pa.array(score), pa.array(accepted)],
-                                             ["doc_id", "lang_pred", "score", "accepted"])
-
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {kind}, lang_pred string, score double, accepted boolean")
+        known = np.flatnonzero(texts.is_valid().to_numpy(zero_copy_only=False))
+        best, score, done = np.full(len(texts), len(model.languages)), np.zeros(len(texts)), 0
+        for block in _blocks(texts[int(i)].as_py() for i in known):
+            buckets, starts = subwords(block)
+            sums = np.add.reduceat(model.scores[buckets[:, 0]] + model.scores[buckets[:, 1]], starts, axis=0, dtype=np.float64)
+            sizes = 2 * np.diff([*starts, len(buckets)])
+            p = _softmax((sums / sizes[:, None] + model.bias) / model.temperature)
+            at = known[done : done + len(block)]
+            best[at], score[at] = p.argmax(axis=1), p.max(axis=1)
+            done += len(block)
+        accepted = (best < len(model.languages)) & (score >= model.accept)
+        return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score), pa.array(accepted)], ["lang_pred", "score", "accepted"])
+
+    return run(F.when(F.col(text).rlike(r"\p{L}") & F.lit(len(model.languages) > 0), F.col(text)))
+
+
+def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``doc_id, lang_pred, score, accepted`` for every row of ``doc_id, text``, by ``language_of``. Other columns are left out."""
+    bound_batches(docs.sparkSession)
+    return docs.select("doc_id", language_of("text", model).alias("found")).select("doc_id", "found.*")
+
+
+def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs`` whose language is accepted, with all their columns. No text is shuffled for it."""
+    bound_batches(docs.sparkSession)
+    return docs.filter(language_of("text", model)["accepted"])
 
 
 def run_language_prediction(spark: SparkSession, folder: str) -> DataFrame:
