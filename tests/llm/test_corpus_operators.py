@@ -9,6 +9,7 @@ import random
 import numpy as np
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 from tidyload.llm import decontamination, language, licences, passages, sentencepiece, sharding, shingle_join, toxicity, vector_join, warc
 from tidyload.session import work_dir
 
@@ -99,6 +100,18 @@ def test_languages_held_out(spark):
     assert language.fit_languages(docs.limit(0)).languages == []
 
 
+def test_keeping_known_languages_keeps_every_column(spark):
+    rows = [(i % 50, f"{word} number {i % 50}", word[:2], i) for i in range(100) for word in ("north", "süden")]
+    docs = frame(spark, [*rows, (None, None, None, None), (7, "", "no", 7), (8, "12 !", "no", 8)], "doc_id long, text string, lang string, score long")
+    docs = docs.withColumn("accepted", F.lit("own"))
+    model = language.fit_languages(docs)
+    model.accept = 0.0
+    kept = language.keep_known_languages(docs, model)
+    assert kept.dtypes == docs.dtypes
+    assert sorted(map(tuple, kept.collect())) == sorted((*r, "own") for r in rows)
+    assert language.keep_known_languages(docs, language.fit_languages(docs.limit(0))).isEmpty()
+
+
 def letter_ratios(words: dict[str, tuple[int, int]]) -> dict[str, float]:
     """Kneser-Ney log-likelihood ratios of all letter groups, by plain recursion."""
     counts = {}
