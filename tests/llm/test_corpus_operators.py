@@ -225,6 +225,21 @@ def test_leaks_survive_replaced_words(spark):
     assert decontamination.leaked_passages(frame(spark, docs), frame(spark, [], "item_id long, text string")).count() == 0
 
 
+@pytest.mark.parametrize(("words", "replaced"), [(12, 1), (14, 2), (16, 3), (20, 4)])
+def test_leaks_are_compared_around_matches(spark, words, replaced):
+    rng = random.Random(words)
+    items = [(i, prose(rng, words)) for i in range(60)]
+    docs = []
+    for i, text in items:
+        copy = text.split()
+        for at in rng.sample(range(words), replaced):
+            copy[at] = "other"
+        docs.append((i, f"{prose(rng, 30)} {' '.join(copy)} {prose(rng, 30)}"))
+    got = decontamination.leaked_passages(frame(spark, docs), frame(spark, items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(i, i) for i in range(60)}
+    assert all(r.words_found == words - replaced for r in got)
+
+
 def test_repeated_passages_keep_the_first(spark):
     rng = random.Random(6)
     sentence = lambda n: prose(rng, n).capitalize() + "."

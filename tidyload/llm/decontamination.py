@@ -3,9 +3,9 @@
 A spaced seed hashes some words of a window and ignores the rest, so a window still
 matches when an ignored word was replaced. Several fixed masks ignore different
 places. The seeds of the benchmark and of the documents are joined on their hashes.
-Each match proves which words of the item the document holds at that place; around an altered
-word other masks and the next windows match. An item counts as leaked when the words proven
-this way are enough of it, whatever was replaced, added or left out between them.
+A match only shows where to look: each seed carries the words around its window, and
+item and document are compared there word by word. An item counts as leaked when the words found
+equal around all its matches are enough of it, whatever was replaced, added or left out between them.
 
 A filter of fixed size, made from the benchmark's hashes, lets a document's task keep
 only seeds that can match. Nothing but those is shuffled; a larger benchmark lets
@@ -25,10 +25,14 @@ from pyspark.sql import functions as F
 from tidyload.llm.common import bound_batches, hash_words, read, written
 from tidyload.operators.joins import join_small
 
-# Word positions that each mask looks at, in a window of twelve words.
-MASKS = ((0, 1, 3, 4, 6, 8, 10, 11), (0, 2, 3, 5, 6, 7, 9, 11), (0, 1, 2, 5, 7, 8, 9, 11))
-WINDOW = 12
-# Items with fewer words are too common to prove anything; those under a window are matched as a whole.
+# Word positions that each mask looks at, in a window of nine words. Together they meet nearly every item
+# of twelve words or more of which a fifth was replaced.
+MASKS = ((0, 4, 5, 6, 7, 8), (0, 1, 2, 3, 5, 8), (0, 1, 3, 4, 7, 8))
+# Items with fewer words are matched as a whole.
+SHORT = 12
+# Words compared before a window's start, and from it on.
+BEFORE, AFTER = 16, 25
+# Items with fewer words are too common to prove anything.
 FEWEST_WORDS = 5
 # Share of an item's words, and their least number, that a document must hold.
 SHARE = 0.4
@@ -36,7 +40,11 @@ LEAST = 10
 FILTER_BITS = 22
 # Words of documents hashed together.
 BLOCK_WORDS = 200_000
+# Matches whose surroundings are gathered together.
+BLOCK_MATCHES = 50_000
 WORD = re.compile(r"[^\W_]+")
+# Odd factors that make one number of the words around a match.
+MIXERS = np.random.default_rng(1).integers(1 << 62, size=BEFORE + AFTER, dtype=np.uint64) | np.uint64(1)
 
 
 def _seeds(words: np.ndarray, mask: Sequence[int]) -> np.ndarray:
@@ -54,9 +62,22 @@ def _slots(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return seeds >> np.uint64(64 - FILTER_BITS), seeds & np.uint64((1 << FILTER_BITS) - 1)
 
 
+def _around(words: np.ndarray, owner: np.ndarray, starts: np.ndarray, outside: int) -> np.ndarray:
+    """A row per window start: 31-bit hashes of the words around it, and ``outside`` beyond the ends of its text."""
+    at = starts[:, None] + np.arange(-BEFORE, AFTER)
+    inside = (at >= 0) & (at < len(words))
+    at = np.where(inside, at, starts[:, None])
+    inside &= owner[at] == owner[starts][:, None]
+    return np.where(inside, (words[at] >> np.uint64(33)).astype(np.int32) | 2, outside).astype(np.int32)
+
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * (BEFORE + AFTER), pa.array(rows.ravel()))
+
+
 def masks_for(length: int) -> list[int]:
-    """Numbers of the masks that apply to an item of ``length`` words: one of all its words if it is shorter than a window."""
-    return list(range(len(MASKS))) if length >= WINDOW else [length + len(MASKS)]
+    """Numbers of the masks that apply to an item of ``length`` words: one of all its words if it is short."""
+    return list(range(len(MASKS))) if length >= SHORT else [length + len(MASKS)]
 
 
 def mask(number: int) -> tuple[int, ...]:
@@ -64,7 +85,7 @@ def mask(number: int) -> tuple[int, ...]:
 
 
 def benchmark_seeds(items: DataFrame) -> DataFrame:
-    """``seed, mask, item_id, at, words`` for every window of every row of ``item_id, text``."""
+    """``seed, mask, item_id, at, words, item_around`` for every window of every row of ``item_id, text``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -73,17 +94,18 @@ def benchmark_seeds(items: DataFrame) -> DataFrame:
                 for number in masks_for(len(hashes)) if len(hashes) >= FEWEST_WORDS else []:
                     seeds = _seeds(hashes, mask(number)).view(np.int64)
                     n = len(seeds)
+                    around = _around(hashes, np.zeros(len(hashes), np.int8), np.arange(n), 1)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(seeds), pa.array(np.full(n, number, np.int32)), pa.array([item.as_py()] * n, item.type),
-                         pa.array(np.arange(n, dtype=np.int32)), pa.array(np.full(n, len(hashes), np.int32))],
-                        ["seed", "mask", "item_id", "at", "words"])
+                         pa.array(np.arange(n, dtype=np.int32)), pa.array(np.full(n, len(hashes), np.int32)), _lists(around)],
+                        ["seed", "mask", "item_id", "at", "words", "item_around"])
 
     rows = items.select("item_id", "text")
-    return rows.mapInArrow(run, f"seed long, mask int, item_id {rows.schema['item_id'].dataType.simpleString()}, at int, words int")
+    return rows.mapInArrow(run, f"seed long, mask int, item_id {rows.schema['item_id'].dataType.simpleString()}, at int, words int, item_around array<int>")
 
 
 def document_seeds(docs: DataFrame, numbers: list[int], filled: np.ndarray) -> DataFrame:
-    """``seed, mask, doc_id`` for the windows of rows of ``doc_id, text`` that pass the filter."""
+    """``seed, mask, doc_id, around`` for the windows of rows of ``doc_id, text`` that pass the filter."""
 
     def matches(ids: list, kind: pa.DataType, texts: list[list[str]]) -> Iterator[pa.RecordBatch]:
         hashes = hash_words([w for words in texts for w in words])
@@ -94,11 +116,16 @@ def document_seeds(docs: DataFrame, numbers: list[int], filled: np.ndarray) -> D
             found = np.flatnonzero(filled[first])
             found = found[filled[second[found]]]
             found = found[owner[found] == owner[found + last]]  # a window ends in the text it starts in
-            # A seed proves the same wherever it stands in a document.
-            pairs = np.unique(np.stack([owner[found], seeds[found].view(np.int64)]), axis=1)
-            n = pairs.shape[1]
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[1]), pa.array(np.full(n, number, np.int32)), pa.array([ids[i] for i in pairs[0]], kind)],
-                                             ["seed", "mask", "doc_id"])
+            for start in range(0, len(found), BLOCK_MATCHES):
+                part = found[start : start + BLOCK_MATCHES]
+                around = _around(hashes, owner, part, 0)
+                # A seed with the same words around it proves the same wherever it stands in a document.
+                digest = (around.astype(np.uint64) * MIXERS).sum(axis=1, dtype=np.uint64)
+                once = np.unique(np.stack([owner[part].astype(np.uint64), seeds[part], digest]), axis=1, return_index=True)[1]
+                part, n = part[once], len(once)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(seeds[part].view(np.int64)), pa.array(np.full(n, number, np.int32)), pa.array([ids[i] for i in owner[part]], kind), _lists(around[once])],
+                    ["seed", "mask", "doc_id", "around"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -114,7 +141,7 @@ def document_seeds(docs: DataFrame, numbers: list[int], filled: np.ndarray) -> D
                 yield from matches(ids, b.column(0).type, texts)
 
     rows = docs.select("doc_id", "text").dropna()
-    return rows.mapInArrow(run, f"seed long, mask int, doc_id {rows.schema['doc_id'].dataType.simpleString()}")
+    return rows.mapInArrow(run, f"seed long, mask int, doc_id {rows.schema['doc_id'].dataType.simpleString()}, around array<int>")
 
 
 def leaked_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -122,7 +149,7 @@ def leaked_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id, text`` and ``items`` has ``item_id, text``; words are compared in lower case
     without punctuation. An item is held when a document has ``SHARE`` of its words, and ``LEAST`` or
-    all of them, in matching windows. Rows without id or text match nothing; repeated rows count once.
+    all of them, at the same places around matching windows. Rows without id or text match nothing; repeated rows count once.
     Items shorter than ``FEWEST_WORDS`` words are ignored. Other columns are left out.
     """
     bound_batches(docs.sparkSession)
@@ -134,8 +161,8 @@ def leaked_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     filled[slots.toPandas()["slot"].to_numpy(dtype=np.int64)] = True
     numbers = [r["mask"] for r in seeds.select("mask").distinct().collect()]
     found = join_small(document_seeds(docs, numbers, filled), seeds, ["seed", "mask"], "inner")
-    places = F.create_map(*[x for n in numbers for x in (F.lit(n), F.array(*[F.lit(p) for p in mask(n)]))]) if numbers else F.lit(None).cast("map<int,array<int>>")
-    proven = found.select("doc_id", "item_id", "words", "at", F.explode(F.element_at(places, F.col("mask"))).alias("place"))
+    equal = F.filter(F.sequence(F.lit(0), F.lit(BEFORE + AFTER - 1)), lambda i: F.get("around", i) == F.get("item_around", i))
+    proven = found.select("doc_id", "item_id", "words", "at", F.explode(equal).alias("place"))
     proven = proven.select("doc_id", "item_id", "words", (F.col("at") + F.col("place")).alias("word")).distinct()
     enough = F.least(F.col("item_words"), F.greatest(F.lit(LEAST), F.col("item_words") * SHARE))
     return (
