@@ -221,7 +221,7 @@ def test_leaks_survive_replaced_words(spark):
     replaced[7], replaced[19] = "other", "words"
     docs = [(1, f"{prose(rng, 50)} {' '.join(replaced)} {prose(rng, 9)}"), (2, prose(rng, 400)), (3, f"a {items[2][1].upper()}, b"), (4, items[3][1])]
     got = decontamination.leaked_passages(frame(spark, docs + [(5, None)]), frame(spark, items, "item_id long, text string"))
-    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(1, 0), (3, 2)}
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(1, 0), (3, 2), (4, 3)}
     assert decontamination.leaked_passages(frame(spark, docs), frame(spark, [], "item_id long, text string")).count() == 0
 
 
@@ -240,6 +240,23 @@ def test_leaks_are_compared_around_matches(spark, words, replaced):
     assert all(r.words_found == words - replaced for r in got)
 
 
+def test_short_and_unspaced_items_are_found(spark):
+    rng = random.Random(8)
+    items = [(n, prose(rng, n)) for n in range(1, 12)]
+    items += [(20, "水在标准大气压下的沸点是多少度"), (21, "東京の人口は何人ですか")]
+    docs = []
+    for n, text in items[4:11]:
+        for at in range(n):
+            copy = text.split()
+            copy[at] = "other"
+            docs.append((100 * n + at, f"{prose(rng, 30)} {' '.join(copy)} {prose(rng, 30)}"))
+    docs += [(2_000, "我们想知道水在标准气压下的沸点是多少度以及为什么"), (2_100, "質問：東京の人口は何名ですか。")]
+    docs += [(100 * n, f"Some words. {text.upper()}?\nAnd more") for n, text in items[:4]]
+    docs += [(9_000 + n, f"Some words {text} and more") for n, text in items[:4]]
+    got = decontamination.leaked_passages(frame(spark, docs), frame(spark, items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(i, i // 100) for i, _ in docs if i < 9_000}
+
+
 def test_repeated_passages_keep_the_first(spark):
     rng = random.Random(6)
     sentence = lambda n: prose(rng, n).capitalize() + "."

@@ -12,6 +12,11 @@ from tidyload.session import work_dir
 FOLDS = 5
 # Most bytes of rows that Spark hands a Python task at once.
 BATCH_BYTES = 4 << 20
+# Letters of scripts written without spaces, as part of a character class: Thai, Lao, Burmese, Khmer, kana and Han.
+UNSPACED = (
+    "\\u0e01-\\u0e30\\u0e32\\u0e33\\u0e40-\\u0e46\\u0e81-\\u0eb0\\u0eb2\\u0eb3\\u0ebd-\\u0ec6\\u1000-\\u102a\\u1780-\\u17b3"
+    "\\u3005-\\u3007\\u3041-\\u3096\\u309d-\\u309f\\u30a1-\\u30fa\\u30fc-\\u30ff\\u3400-\\u4dbf\\u4e00-\\u9fff\\uf900-\\ufaff\\U00020000-\\U0003ffff"
+)
 BATCH_LIMIT, SPARK_DEFAULT = "spark.sql.execution.arrow.maxBytesPerBatch", "67108864b"
 
 

@@ -6,6 +6,7 @@ places. The seeds of the benchmark and of the documents are joined on their hash
 A match only shows where to look: each seed carries the words around its window, and
 item and document are compared there word by word. An item counts as leaked when the words found
 equal around all its matches are enough of it, whatever was replaced, added or left out between them.
+Short items have masks of their own length. The shortest are matched exactly, where they stand alone.
 
 A filter of fixed size, made from the benchmark's hashes, lets a document's task keep
 only seeds that can match. Nothing but those is shuffled; a larger benchmark lets
@@ -15,25 +16,25 @@ more of them through and loses none.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyload.llm.common import bound_batches, hash_words, read, written
+from tidyload.llm.common import UNSPACED, bound_batches, hash_words, read, written
 from tidyload.operators.joins import join_small
 
 # Word positions that each mask looks at, in a window of nine words. Together they meet nearly every item
 # of twelve words or more of which a fifth was replaced.
 MASKS = ((0, 4, 5, 6, 7, 8), (0, 1, 2, 3, 5, 8), (0, 1, 3, 4, 7, 8))
-# Items with fewer words are matched as a whole.
+# Items with fewer words have masks as long as themselves; together these ignore every word once.
 SHORT = 12
+# Items with fewer words must be held exactly and stand alone, as a line or sentence does.
+TOLERANT = 5
 # Words compared before a window's start, and from it on.
 BEFORE, AFTER = 16, 25
-# Items with fewer words are too common to prove anything.
-FEWEST_WORDS = 5
 # Share of an item's words, and their least number, that a document must hold.
 SHARE = 0.4
 LEAST = 10
@@ -42,15 +43,19 @@ FILTER_BITS = 22
 BLOCK_WORDS = 200_000
 # Matches whose surroundings are gathered together.
 BLOCK_MATCHES = 50_000
-WORD = re.compile(r"[^\W_]+")
+# Scripts without spaces give one word per character.
+WORD = re.compile(f"[{UNSPACED}]|[^\\W_{UNSPACED}]+")
+# What separates a line, sentence, quotation or bracket from the words beside it.
+BREAK = re.compile(r"[\n.!?:;\"“”«»()\[\]|。！？：；「」]")
 # Odd factors that make one number of the words around a match.
 MIXERS = np.random.default_rng(1).integers(1 << 62, size=BEFORE + AFTER, dtype=np.uint64) | np.uint64(1)
 
 
-def _seeds(words: np.ndarray, mask: Sequence[int]) -> np.ndarray:
+def _seeds(words: np.ndarray, number: int) -> np.ndarray:
     """The hash of the masked words of every window that starts at a word."""
-    n = max(0, len(words) - mask[-1])
-    out = np.full(n, len(mask), np.uint64)
+    mask, length = ALL_MASKS[number]
+    n = max(0, len(words) - length + 1)
+    out = np.full(n, number, np.uint64)
     for place in mask:
         out = (out ^ words[place : place + n]) * np.uint64(0x9E3779B97F4A7C15)
         out ^= out >> np.uint64(29)
@@ -75,13 +80,34 @@ def _lists(rows: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * (BEFORE + AFTER), pa.array(rows.ravel()))
 
 
+def _short_masks() -> dict[int, list[tuple[int, ...]]]:
+    """Masks by length of item. Each leaves out every k-th word, with k as small as leaves five words, or all but one."""
+    masks = {n: [tuple(range(n))] for n in range(1, TOLERANT)}
+    for n in range(TOLERANT, SHORT):
+        k = next((k for k in range(3, n) if n - -(-n // k) >= 5), n)
+        masks[n] = [tuple(i for i in range(n) if i % k != left) for left in range(k)]
+    return masks
+
+
+SHORT_MASKS = _short_masks()
+# Every mask with the length of its window, and for short items that of the item.
+ALL_MASKS = [(m, m[-1] + 1) for m in MASKS] + [(m, n) for n, masks in SHORT_MASKS.items() for m in masks]
+
+
 def masks_for(length: int) -> list[int]:
-    """Numbers of the masks that apply to an item of ``length`` words: one of all its words if it is short."""
-    return list(range(len(MASKS))) if length >= SHORT else [length + len(MASKS)]
+    """Numbers of the masks that apply to an item of ``length`` words."""
+    if length >= SHORT:
+        return list(range(len(MASKS)))
+    return [k for k, (_, n) in enumerate(ALL_MASKS) if k >= len(MASKS) and n == length]
 
 
-def mask(number: int) -> tuple[int, ...]:
-    return MASKS[number] if number < len(MASKS) else tuple(range(number - len(MASKS)))
+def _alone(text: str, starts: np.ndarray, length: int) -> np.ndarray:
+    """Whether the ``length`` words from each of ``starts`` on have a break, or an end of the text, on both sides."""
+    spans = [m.span() for m in WORD.finditer(text)]
+    ends = [0, *[end for _, end in spans]]
+    begins = [*[start for start, _ in spans], len(text)]
+    free = lambda i: i in (0, len(spans)) or BREAK.search(text, ends[i], begins[i]) is not None
+    return np.array([free(i) and free(i + length) for i in starts.tolist()], bool)
 
 
 def benchmark_seeds(items: DataFrame) -> DataFrame:
@@ -91,8 +117,8 @@ def benchmark_seeds(items: DataFrame) -> DataFrame:
         for b in batches:
             for item, text in zip(*b.columns, strict=True):
                 hashes = hash_words(WORD.findall((text.as_py() or "").lower()))
-                for number in masks_for(len(hashes)) if len(hashes) >= FEWEST_WORDS else []:
-                    seeds = _seeds(hashes, mask(number)).view(np.int64)
+                for number in masks_for(len(hashes)):
+                    seeds = _seeds(hashes, number).view(np.int64)
                     n = len(seeds)
                     around = _around(hashes, np.zeros(len(hashes), np.int8), np.arange(n), 1)
                     yield pa.RecordBatch.from_arrays(
@@ -107,15 +133,19 @@ def benchmark_seeds(items: DataFrame) -> DataFrame:
 def document_seeds(docs: DataFrame, numbers: list[int], filled: np.ndarray) -> DataFrame:
     """``seed, mask, doc_id, around`` for the windows of rows of ``doc_id, text`` that pass the filter."""
 
-    def matches(ids: list, kind: pa.DataType, texts: list[list[str]]) -> Iterator[pa.RecordBatch]:
-        hashes = hash_words([w for words in texts for w in words])
-        owner = np.repeat(np.arange(len(texts)), [len(words) for words in texts])
+    def matches(ids: list, kind: pa.DataType, texts: list[str], words: list[list[str]]) -> Iterator[pa.RecordBatch]:
+        hashes = hash_words([w for own in words for w in own])
+        owner = np.repeat(np.arange(len(texts)), [len(own) for own in words])
         for number in numbers:
-            seeds, last = _seeds(hashes, mask(number)), mask(number)[-1]
+            seeds, length = _seeds(hashes, number), ALL_MASKS[number][1]
             first, second = _slots(seeds)
             found = np.flatnonzero(filled[first])
             found = found[filled[second[found]]]
-            found = found[owner[found] == owner[found + last]]  # a window ends in the text it starts in
+            found = found[owner[found] == owner[found + length - 1]]  # a window ends in the text it starts in
+            if length < TOLERANT:
+                begins = np.searchsorted(owner, np.arange(len(texts)))
+                each = np.split(found, np.flatnonzero(np.diff(owner[found])) + 1) if len(found) else []
+                found = np.concatenate([part[_alone(texts[o], part - begins[o], length)] for part in each for o in [owner[part[0]]]] or [found])
             for start in range(0, len(found), BLOCK_MATCHES):
                 part = found[start : start + BLOCK_MATCHES]
                 around = _around(hashes, owner, part, 0)
@@ -129,16 +159,17 @@ def document_seeds(docs: DataFrame, numbers: list[int], filled: np.ndarray) -> D
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            ids, texts, size = [], [], 0
+            ids, texts, words, size = [], [], [], 0
             for doc, text in zip(*b.columns, strict=True):
                 ids.append(doc.as_py())
-                texts.append(WORD.findall(text.as_py().lower()))
-                size += len(texts[-1])
+                texts.append(text.as_py().lower())
+                words.append(WORD.findall(texts[-1]))
+                size += len(words[-1])
                 if size >= BLOCK_WORDS:
-                    yield from matches(ids, doc.type, texts)
-                    ids, texts, size = [], [], 0
+                    yield from matches(ids, doc.type, texts, words)
+                    ids, texts, words, size = [], [], [], 0
             if ids:
-                yield from matches(ids, b.column(0).type, texts)
+                yield from matches(ids, b.column(0).type, texts, words)
 
     rows = docs.select("doc_id", "text").dropna()
     return rows.mapInArrow(run, f"seed long, mask int, doc_id {rows.schema['doc_id'].dataType.simpleString()}, around array<int>")
@@ -148,9 +179,10 @@ def leaked_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``doc_id, item_id, words_found, item_words`` for every item that a document holds.
 
     ``docs`` has ``doc_id, text`` and ``items`` has ``item_id, text``; words are compared in lower case
-    without punctuation. An item is held when a document has ``SHARE`` of its words, and ``LEAST`` or
+    without punctuation, and each character of a script without spaces is a word. An item is held when a document has ``SHARE`` of its words, and ``LEAST`` or
     all of them, at the same places around matching windows. Rows without id or text match nothing; repeated rows count once.
-    Items shorter than ``FEWEST_WORDS`` words are ignored. Other columns are left out.
+    Of an item under ``SHORT`` words one word may differ. One under ``TOLERANT`` words must be held exactly and
+    stand alone between breaks, since so few words also occur in any other sentence. Other columns are left out.
     """
     bound_batches(docs.sparkSession)
     seeds = written(benchmark_seeds(items.filter("item_id is not null").dropDuplicates(["item_id", "text"])), "benchmark-seeds")
@@ -164,7 +196,8 @@ def leaked_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     equal = F.filter(F.sequence(F.lit(0), F.lit(BEFORE + AFTER - 1)), lambda i: F.get("around", i) == F.get("item_around", i))
     proven = found.select("doc_id", "item_id", "words", "at", F.explode(equal).alias("place"))
     proven = proven.select("doc_id", "item_id", "words", (F.col("at") + F.col("place")).alias("word")).distinct()
-    enough = F.least(F.col("item_words"), F.greatest(F.lit(LEAST), F.col("item_words") * SHARE))
+    most = F.col("item_words") - (F.col("item_words") >= TOLERANT).cast("int")
+    enough = F.least(most, F.greatest(F.lit(LEAST), F.col("item_words") * SHARE))
     return (
         proven.groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("words_found"), F.max("words").alias("item_words"))
         .filter(F.col("words_found") >= enough)
