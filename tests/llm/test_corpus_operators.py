@@ -100,6 +100,21 @@ def test_languages_held_out(spark):
     assert language.fit_languages(docs.limit(0)).languages == []
 
 
+def test_unlearned_languages_are_rejected(spark):
+    rng = random.Random(12)
+    endings = {"aa": "ung", "bb": "ción", "cc": "ly"}
+    rows = [(i, " ".join(w + endings[lang] for w in prose(rng, rng.randint(3, 60)).split()), lang) for i in range(900) for lang in [rng.choice(list(endings))]]
+    model = language.fit_languages(frame(spark, rows, "doc_id long, text string, lang string"))
+    # Made-up words of another language, and random letters.
+    foreign = [" ".join("".join(rng.choice("hjqwxyz") + rng.choice("äöyå") for _ in range(3)) + "kkä" for _ in range(40)) for _ in range(50)]
+    noise = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz  ") for _ in range(300)) for _ in range(50)]
+    short = [f"{rng.choice(WORDS)}{e} {rng.choice(WORDS)}{e}" for e in endings.values() for _ in range(30)]
+    texts = foreign + noise + short
+    got = {r.doc_id: r.accepted for r in language.predict_languages(frame(spark, list(enumerate(texts))), model).collect()}
+    kept = [got[i] for i in range(len(texts))]
+    assert np.mean(kept[:50]) < 0.1 and np.mean(kept[50:100]) < 0.1 and np.mean(kept[100:]) > 0.9
+
+
 def test_keeping_known_languages_keeps_every_column(spark):
     rows = [(i % 50, f"{word} number {i % 50}", word[:2], i) for i in range(100) for word in ("north", "süden")]
     docs = frame(spark, [*rows, (None, None, None, None), (7, "", "no", 7), (8, "12 !", "no", 8)], "doc_id long, text string, lang string, score long")

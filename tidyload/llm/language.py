@@ -4,8 +4,8 @@ A text's subwords are the runs of 3 and 4 bytes of its lower-cased form, spaces
 included, hashed into a fixed number of buckets. A text is the average of its
 buckets' embeddings; a linear softmax turns it into language probabilities. Both are
 trained together by stochastic gradient descent in numpy, on a bounded sample of
-labelled documents. One fold of the sample sets the softmax temperature and the score
-under which a prediction is rejected.
+labelled documents. One fold of the sample sets the softmax temperature and, for each
+length of text, the score under which a prediction is rejected: short texts score lower, however clean.
 
 The average and the linear layer commute, so prediction adds up one small score row
 per subword, whatever the embeddings' width.
@@ -35,8 +35,10 @@ FEWEST = 5
 LANGUAGES = 200
 # Share of right calibration predictions that the rejection score may turn away.
 REJECTED = 0.001
-# Multiple of an even guess from which no prediction is rejected.
-CHANCE = 1.25
+# Fewest calibration texts that set a length's lowest score; fewer are joined by those of the next lengths.
+ENOUGH = 200
+# Beginnings of calibration texts, in bytes, that show how texts of that length score.
+BEGINNINGS = [1 << k for k in range(3, 13)]
 # Bytes of text hashed at once.
 BLOCK = 1 << 18
 UNKNOWN = "und"
@@ -48,7 +50,7 @@ class LanguageModel:
     scores: np.ndarray  # a row per bucket, a column per language
     bias: np.ndarray
     temperature: float = 1.0
-    accept: float = 0.0
+    accept: np.ndarray | float = 0.0  # the lowest accepted score, by ``length_bins``; the last one holds for all longer texts
 
 
 def subwords(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -77,6 +79,11 @@ def _blocks(texts: Iterator[str]) -> Iterator[list[bytes]]:
         yield held
 
 
+def length_bins(sizes: np.ndarray) -> np.ndarray:
+    """The number of binary digits of each text's length in bytes."""
+    return np.frexp(np.asarray(sizes, float))[1]
+
+
 def _softmax(x: np.ndarray) -> np.ndarray:
     e = np.exp(x - x.max(axis=1, keepdims=True))
     return e / e.sum(axis=1, keepdims=True)
@@ -102,18 +109,24 @@ def train(features: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, kin
     return emb @ out, bias
 
 
-def _calibrate(model: LanguageModel, logits: np.ndarray, labels: np.ndarray) -> None:
-    """Set the temperature that makes the labels likeliest, and the score under which to reject."""
+def _calibrate(model: LanguageModel, logits: np.ndarray, labels: np.ndarray, sizes: np.ndarray, whole: np.ndarray) -> None:
+    """Set the temperature that makes the labels of whole texts likeliest, and the scores under which to reject."""
     if not len(labels):
         return
-    own = np.arange(len(labels))
+    own = np.arange(whole.sum())
     grid = np.geomspace(0.25, 20, 60)
-    loss = [-np.log(_softmax(logits / t)[own, labels] + 1e-9).mean() for t in grid]
+    loss = [-np.log(_softmax(logits[whole] / t)[own, labels[whole]] + 1e-9).mean() for t in grid]
     model.temperature = float(grid[int(np.argmin(loss))])
     p = _softmax(logits / model.temperature)
-    right = p.max(axis=1)[p.argmax(axis=1) == labels]
-    # A prediction clearly above chance stays, so short texts are not turned away for their length.
-    model.accept = float(min(CHANCE / len(model.languages), np.quantile(right, REJECTED))) if len(right) else 0.0
+    right, bins = p.argmax(axis=1) == labels, length_bins(sizes)
+    model.accept = np.zeros(bins.max() + 1)
+    for k in range(len(model.accept)):
+        scores = np.zeros(0)
+        # Shorter texts first: they score lower, so no clean text is turned away for them.
+        for near in [*range(k, -1, -1), *range(k + 1, len(model.accept))]:
+            if len(scores) < ENOUGH:
+                scores = np.append(scores, p.max(axis=1)[right & (bins == near)])
+        model.accept[k] = np.quantile(scores, REJECTED) if len(scores) else 0.0
 
 
 def fit_languages(docs: DataFrame) -> LanguageModel:
@@ -136,18 +149,22 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for lang, part, text in zip(*b.columns, strict=True):
-                at, n = np.unique(subwords([text.as_py().lower().encode()])[0], return_counts=True)
-                packed = pa.array([at.astype("<i4").tobytes()]), pa.array([(n / n.sum()).astype("<f4").tobytes()])
-                yield pa.RecordBatch.from_arrays([pa.array([lang.as_py()]), pa.array([part.as_py()]), *packed], ["lang", "fold", "at", "share"])
-
-    rows = sample.mapInArrow(featurise, "lang string, fold long, at binary, share binary").collect()
+                data = text.as_py().lower().encode()
+                for size in [len(data), *[n for n in BEGINNINGS if n < len(data) and part.as_py() == FOLDS - 1]]:
+                    at, n = np.unique(subwords([data[:size]])[0], return_counts=True)
+                    packed = pa.array([at.astype("<i4").tobytes()]), pa.array([(n / n.sum()).astype("<f4").tobytes()])
+                    about = pa.array([lang.as_py()]), pa.array([part.as_py()]), pa.array([size]), pa.array([size == len(data)])
+                    yield pa.RecordBatch.from_arrays([*about, *packed], ["lang", "fold", "size", "whole", "at", "share"])
+
+    rows = sample.mapInArrow(featurise, "lang string, fold long, size long, whole boolean, at binary, share binary").collect()
     features = [(np.frombuffer(r["at"], "<i4"), np.frombuffer(r["share"], "<f4")) for r in rows]
     labels = np.array([languages.index(r["lang"]) for r in rows])
     tuning = np.array([r["fold"] == FOLDS - 1 for r in rows])
-    learn = np.flatnonzero(~tuning) if (~tuning).any() else np.arange(len(rows))
+    learn = np.flatnonzero(~tuning) if (~tuning).any() else np.flatnonzero([r["whole"] for r in rows])
     model = LanguageModel(languages, *train([features[i] for i in learn], labels[learn], len(languages)))
-    logits = np.array([features[i][1] @ model.scores[features[i][0]] + model.bias for i in np.flatnonzero(tuning)])
-    _calibrate(model, logits, labels[tuning])
+    logits = np.array([features[i][1].astype(float) @ model.scores[features[i][0]] + model.bias for i in np.flatnonzero(tuning)])
+    sizes, whole = (np.array([r[c] for r in rows])[tuning] for c in ("size", "whole"))
+    _calibrate(model, logits, labels[tuning], sizes, whole)
     return model
 
 
@@ -155,7 +172,8 @@ def language_of(text: str, model: LanguageModel) -> Column:
     """A struct ``lang_pred, score, accepted`` for the text in column ``text``.
 
     Texts that are NULL, empty or without any letter get ``und``, score 0 and are not accepted; the
-    others get the likeliest learned language and its probability, accepted from the calibrated score on.
+    others get the likeliest learned language and its probability, accepted from the score on
+    that was calibrated for its length.
     Without learned languages every text gets ``und``.
     """
 
@@ -164,6 +182,7 @@ def language_of(text: str, model: LanguageModel) -> Column:
         names = np.array([*model.languages, UNKNOWN], dtype=object)
         known = np.flatnonzero(texts.is_valid().to_numpy(zero_copy_only=False))
         best, score, done = np.full(len(texts), len(model.languages)), np.zeros(len(texts)), 0
+        bars, least = np.atleast_1d(model.accept), np.zeros(len(texts))
         for block in _blocks(texts[int(i)].as_py() for i in known):
             buckets, starts = subwords(block)
             sums = np.add.reduceat(model.scores[buckets[:, 0]] + model.scores[buckets[:, 1]], starts, axis=0, dtype=np.float64)
@@ -171,8 +190,9 @@ def language_of(text: str, model: LanguageModel) -> Column:
             p = _softmax((sums / sizes[:, None] + model.bias) / model.temperature)
             at = known[done : done + len(block)]
             best[at], score[at] = p.argmax(axis=1), p.max(axis=1)
+            least[at] = bars[np.minimum(length_bins([len(t) for t in block]), len(bars) - 1)]
             done += len(block)
-        accepted = (best < len(model.languages)) & (score >= model.accept)
+        accepted = (best < len(model.languages)) & (score >= least)
         return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score), pa.array(accepted)], ["lang_pred", "score", "accepted"])
 
     return run(F.when(F.col(text).rlike(r"\p{L}") & F.lit(len(model.languages) > 0), F.col(text)))
