@@ -286,6 +286,17 @@ def test_repeated_passages_keep_the_first(spark):
     assert got[2].text == texts[2][: span.start] + texts[2][span.end :]
 
 
+def test_repeated_passages_without_spaces(spark):
+    rng = random.Random(9)
+    # Random characters, not real text.
+    sentence = lambda: "".join(chr(rng.randint(0x4E00, 0x9000)) for _ in range(20)) + "。"
+    passage, common = "".join(sentence() for _ in range(5)), sentence()
+    texts = {1: sentence() + passage + sentence(), 2: sentence() + sentence() + passage + sentence(), 3: sentence() + common, 4: common + sentence()}
+    got = {r.doc_id: r for r in passages.remove_repeated_passages(frame(spark, list(texts.items()))).collect()}
+    assert [got[i].text for i in (1, 3, 4)] == [texts[1], texts[3], texts[4]]
+    assert got[2].text == texts[2].replace(passage, "")
+
+
 def test_licences_and_inheritance(spark):
     files = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c.py", "x = 1"), (3, "a/b/d.py", "# Licensed under the Apache License, Version 2.0.\ny = 2"),
              (4, "e/f.py", "copyright law is a long subject of many books"), (5, None, "All rights reserved."), (6, "a/b/k/LICENSE", None), (7, "a/b/k/z", "")]

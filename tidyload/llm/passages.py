@@ -2,7 +2,8 @@
 
 Texts are cut into units: lines, and the sentences in them. A unit also begins at
 every capital letter after white space, so a passage pasted into the middle of a
-sentence is cut like its original. Units are normalised and hashed, and equal hashes
+sentence is cut like its original. Chinese and Japanese sentences end without white space, and
+length is also counted in characters where words are not spaced. Units are normalised and hashed, and equal hashes
 are grouped over all documents. The earliest unit of each group stays; later ones are
 repeats. A run of repeats is removed when it has ``MIN_WORDS`` words, so phrases
 and short lines that are common anywhere stay.
@@ -21,21 +22,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidyload.llm.common import bound_batches, hash_words, read, written
+from tidyload.llm.common import UNSPACED, bound_batches, hash_words, read, written
 
 # Fewest words of a run of repeated units that is removed.
 MIN_WORDS = 30
 # Units with fewer words are not looked up; they go with the units around them.
 UNIT_WORDS = 3
-# White space at a line's end, after a sentence's end, or before a Latin, Greek or Cyrillic capital.
-BOUNDARY = re.compile(r"\s*\n\s*|(?<=[.!?。！？])\s+|\s+(?=[A-ZÀ-ÖØ-ÞΑ-ΩА-Я])")
+# Characters of scripts without spaces that count as a word.
+WORD_CHARACTERS = 2
+WIDE = re.compile(f"[{UNSPACED}]")
+# White space at a line's end, after a sentence's end, or before a Latin, Greek or Cyrillic capital; after a
+# full-width stop also nothing.
+BOUNDARY = re.compile(r"\s*\n\s*|(?<=[.!?])\s+|(?<=[。！？｡])\s*|\s+(?=[A-ZÀ-ÖØ-ÞΑ-ΩА-Я])")
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
 
 
-def units(text: str) -> list[tuple[int, int, list[str]]]:
-    """Start, end and lower-cased words of each unit; a unit reaches to the start of the next."""
+def units(text: str) -> list[tuple[int, int, str, int]]:
+    """Start, end, normalised text and length in words of each unit; a unit reaches to the start of the next."""
     cuts = [0, *[m.end() for m in BOUNDARY.finditer(text)], len(text)]
-    return [(a, b, text[a:b].lower().split()) for a, b in zip(cuts, cuts[1:], strict=False) if a < b]
+    wide = not text.isascii() and WIDE.search(text) is not None
+    found = []
+    for a, b in zip(cuts, cuts[1:], strict=False):
+        if a < b:
+            words = text[a:b].lower().split()
+            unit, length = " ".join(words), len(words)
+            if wide:
+                spaced, characters = WIDE.subn(" ", unit)
+                length = len(spaced.split()) + characters // WORD_CHARACTERS if characters else length
+            found.append((a, b, unit, length))
+    return found
 
 
 def unit_digests(docs: DataFrame) -> DataFrame:
@@ -47,9 +62,9 @@ def unit_digests(docs: DataFrame) -> DataFrame:
                 part = b.slice(start, 500)
                 joined, owner, number = [], [], []
                 for row, text in enumerate(part.column(1)):
-                    for k, (_, _, words) in enumerate(units(text.as_py())):
-                        if len(words) >= UNIT_WORDS:
-                            joined.append(" ".join(words))
+                    for k, (_, _, unit, length) in enumerate(units(text.as_py())):
+                        if length >= UNIT_WORDS:
+                            joined.append(unit)
                             owner.append(row)
                             number.append(k)
                 yield pa.RecordBatch.from_arrays(
@@ -66,13 +81,13 @@ def removed_spans(text: str, repeated: set[int]) -> list[dict[str, int]]:
     Units too short to be looked up continue a run but do not start one or end it.
     """
     spans, start, end, words, waiting = [], None, 0, 0, 0
-    for k, (a, b, unit) in enumerate([*units(text), (len(text), len(text), [""] * UNIT_WORDS)]):
+    for k, (a, b, _, length) in enumerate([*units(text), (len(text), len(text), "", UNIT_WORDS)]):
         if k in repeated:
             if start is None:
                 start, waiting = a, 0
-            end, words, waiting = b, words + waiting + len(unit), 0
-        elif len(unit) < UNIT_WORDS:
-            waiting += len(unit)
+            end, words, waiting = b, words + waiting + length, 0
+        elif length < UNIT_WORDS:
+            waiting += length
         else:
             if start is not None and words >= MIN_WORDS:
                 spans.append({"start": start, "end": end})
