@@ -305,6 +305,18 @@ def test_licences_and_inheritance(spark):
                    6: ("MIT", "inherited"), 7: ("MIT", "inherited")}
 
 
+def test_notices_are_found_among_other_words(spark):
+    other = "several quite ordinary words about gardens rivers and mountains stand here on purpose today"
+    gpl = ("This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+           "# the Free Software Foundation; either version 2 of the License, or\n# (at your option) any later version.")
+    texts = {"MIT": f"{other} Released under the MIT License. {other}", "Apache-2.0": f"/* {other} SPDX-License-Identifier: Apache-2.0 */ {other}",
+             "GPL-2.0": f"# {gpl}\nx = 1", "LGPL-2.1": "// SPDX-License-Identifier: LGPL-2.1-or-later", "Proprietary": f"{other}. All rights\nreserved. {other}"}
+    files = [(i, f"{i}/a.py", text) for i, text in enumerate(texts.values())]
+    files += [(10, "g/COPYING", "GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991\n"), (11, "g/a.c", "int x;"), (12, "h/a.c", f"{other} a license to {other}")]
+    got = {r.doc_id: r.licence for r in licences.scan_licences(frame(spark, files, "doc_id long, path string, text string")).collect()}
+    assert got == dict(enumerate(texts)) | {10: "GPL-2.0", 11: "GPL-2.0", 12: None}
+
+
 def test_odd_rows_do_not_crash(spark):
     docs = frame(spark, ODD)
     model = sentencepiece.read_model()

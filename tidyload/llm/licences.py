@@ -1,7 +1,8 @@
 """Find the licence of every file of a source tree.
 
 Notices in a file, and licence files as a whole, are compared with short templates by the
-cosine of their TF-IDF vectors. The vectors stay sparse: a notice's words are joined
+cosine of their TF-IDF vectors. A notice is looked for in windows of words around each word that
+marks one, as wide as the templates are, whatever else its line holds and wherever its lines end. The vectors stay sparse: a notice's words are joined
 with the templates' words, so only shared words are multiplied. A file without a
 notice of its own inherits from the nearest directory above it that has a licence file.
 """
@@ -21,7 +22,12 @@ TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the License."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or any later version."),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
     ("LGPL-3.0", "This library is licensed under the GNU Lesser General Public License, version 3."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("BSD-3-Clause", "Licensed under the 3-clause BSD License."),
@@ -32,8 +38,11 @@ TEMPLATES = [
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work, CC0 1.0."),
     ("Proprietary", "All rights reserved."),
 ]
-# A line is compared when it holds one of these.
-MARKERS = ["licens", "licenc", "copyright", "all rights reserved", "permission is hereby", "redistribution and use", "creative commons", "free software"]
+SPDX_NAMES = ["AGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-4.0", "CC-BY-NC-4.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0"]
+TEMPLATES += [(name, f"SPDX-License-Identifier: {name}") for name in SPDX_NAMES]
+# A file is searched when it holds one of these, around the words that match ``MARKING``.
+MARKERS = ["licens", "licenc", "copyright", "reserved", "hereby", "redistribution", "commons"]
+MARKING = r"^(licen[sc]|copyright|reserved$|hereby$|redistribution$|commons$)"
 LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|unlicense)(\.[a-z]+)?$"
 LEAST_COSINE = 0.6
 
@@ -51,6 +60,18 @@ def _marked(text: Column) -> Column:
     return found
 
 
+def _windows(words: str, extents: list[tuple[int, int]]) -> Column:
+    """The words around each marking word of the array column ``words``, once for each of ``extents``: numbers of words before and after."""
+    marks = F.filter(F.transform(words, lambda w, i: F.when(w.rlike(MARKING), i)), lambda i: i.isNotNull())
+    sizes = F.array(*[F.struct(F.lit(b).alias("before"), F.lit(a).alias("after")) for b, a in extents])
+
+    def cut(i: Column) -> Column:
+        first = lambda e: F.greatest(i - e["before"], F.lit(0))
+        return F.transform(sizes, lambda e: F.array_join(F.slice(words, first(e) + 1, i + e["after"] - first(e) + 1), " "))
+
+    return F.array_distinct(F.flatten(F.transform(marks, cut)))
+
+
 def _weights(units: DataFrame, idf: DataFrame, unseen: float) -> DataFrame:
     """``unit, word, weight`` with vectors of length 1, from rows of ``unit, text``. ``idf`` is a few hundred words."""
     counts = units.select("unit", F.explode(_words(F.col("text"))).alias("word")).groupBy("unit", "word").count()
@@ -69,13 +90,15 @@ def scan_licences(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
     are left out.
     """
     spark = files.sparkSession
-    lines = F.when(_marked(F.col("text")), F.filter(F.split("text", "\n"), _marked))
+    known = spark.createDataFrame([(i, name, text) for i, (name, text) in enumerate(templates)], "unit int, licence string, text string")
+    places = known.select(F.posexplode(_words(F.col("text"))), F.size(_words(F.col("text"))).alias("n")).filter(F.col("col").rlike(MARKING))
+    extents = sorted({(r["pos"], r["n"] - r["pos"] - 1) for r in places.collect()})
     whole = F.when(F.col("path").rlike(LICENCE_FILE), F.array("text"))
     none = F.array().cast("array<string>")
-    scanned = files.select("doc_id", "path", F.concat(F.coalesce(lines, none), F.coalesce(whole, none)).alias("notices"))
+    found = files.select("doc_id", "path", "text", F.when(_marked(F.col("text")), _words(F.col("text"))).alias("words"))
+    scanned = found.select("doc_id", "path", F.concat(F.coalesce(_windows("words", extents), none), F.coalesce(whole, none)).alias("notices"))
     scanned = written(scanned, "licence-notices")
 
-    known = spark.createDataFrame([(i, name, text) for i, (name, text) in enumerate(templates)], "unit int, licence string, text string")
     seen = known.select("unit", F.explode(_words(F.col("text"))).alias("word")).distinct()
     idf = seen.groupBy("word").agg((F.log((F.lit(len(templates)) + 1) / (F.count(F.lit(1)) + 1)) + 1).alias("idf"))
     unseen = spark.range(1).select((F.log(F.lit(len(templates) + 1.0)) + 1)).first()[0]
