@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyload.llm.common import written
+from tidyload.operators.joins import join_small
 
 # Usual notices of common licences, by SPDX name.
 TEMPLATES = [
@@ -105,13 +106,16 @@ def scan_licences(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
     model = _weights(known, idf, unseen).join(known.select("unit", "licence"), "unit")
     model = model.select(F.col("unit").alias("template"), "licence", "word", F.col("weight").alias("by"))
 
-    units = scanned.select("path", F.explode("notices").alias("text")).filter("path is not null and text is not null").distinct()
-    units = units.select(F.struct("path", F.xxhash64("text").alias("hash")).alias("unit"), "text")
+    # Equal notices are compared once, whatever files hold them.
+    held = scanned.select("path", F.explode("notices").alias("text")).filter("path is not null and text is not null")
+    held = held.select("path", F.xxhash64("text").alias("unit"), "text")
+    units = held.select("unit", "text").distinct()
     scores = (
         _weights(units, idf, unseen).join(F.broadcast(model), "word").groupBy("unit", "template", "licence")
         .agg(F.round(F.sum(F.col("weight") * F.col("by")), 6).alias("score")).filter(F.col("score") >= LEAST_COSINE)
     )
-    best = scores.groupBy(F.col("unit.path").alias("path")).agg(F.min(F.struct((-F.col("score")).alias("less"), "licence")).alias("best"))
+    matched = join_small(held.select("path", "unit"), written(scores.select("unit", "licence", "score"), "licence-scores"), ["unit"], "inner")
+    best = matched.groupBy("path").agg(F.min(F.struct((-F.col("score")).alias("less"), "licence")).alias("best"))
     notices = written(best.select("path", F.col("best.licence").alias("own"), (-F.col("best.less")).alias("own_score")), "licence-matches")
 
     folder = lambda path: F.regexp_replace(path, "/?[^/]*$", "")
