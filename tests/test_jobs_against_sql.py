@@ -10,7 +10,7 @@ import pytest
 from oracle import assert_same_rows
 
 from tidyload import schemas as S
-from tidyload.plans import cleaning, merges, outputs, profiles, quality, relations, words
+from tidyload.plans import activity, cleaning, history, merges, outputs, patients, profiles, quality, relations, words
 from tidyload.plans.cleaning import clean_transactions
 from tidyload.sources.tables import read_table
 
@@ -61,6 +61,13 @@ JOBS = {
     "table_sink": (outputs.run_table_sink, outputs.TABLE_SINK_SQL),
     "sql_views": (outputs.run_sql_views, outputs.SQL_VIEWS_SQL),
     "refresh_combined_tables": (outputs.run_refresh_combined_tables, outputs.REFRESH_COMBINED_TABLES_SQL),
+    "unusual_transactions": (activity.run_unusual_transactions, activity.UNUSUAL_TRANSACTIONS_SQL),
+    "retention_cohorts": (activity.run_retention_cohorts, activity.RETENTION_COHORTS_SQL),
+    "customer_profiles": (activity.run_customer_profiles, activity.CUSTOMER_PROFILES_SQL),
+    "account_history": (history.run_account_history, history.ACCOUNT_HISTORY_SQL),
+    "validated_delta_load": (history.run_validated_delta_load, history.VALIDATED_DELTA_LOAD_SQL),
+    "patient_survival": (patients.run_patient_survival, patients.PATIENT_SURVIVAL_SQL),
+    "note_keywords": (words.run_note_keywords, words.NOTE_KEYWORDS_SQL),
     "quarantine_transactions": (outputs.run_quarantine_transactions, outputs.QUARANTINE_TRANSACTIONS_SQL),
 }
 

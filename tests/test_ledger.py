@@ -26,3 +26,19 @@ def test_entries_before_opening_and_repeats_do_not_count(spark):
     entries = spark.createDataFrame(rows, "entry_id long, account_id long, booked_on date, direction string, value_pence long")
     got = {r.account_id: (r.balance, r.ledger_total, r.difference) for r in ledger.reconcile_balances(accounts, entries).collect()}
     assert got == {1: (Decimal("-10.50"), Decimal("-10.50"), Decimal("0.00")), 2: (None, Decimal("0.07"), None)}
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_statements_match_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    got = ledger.run_account_statements(spark, path)
+    assert [t for c, t in got.dtypes[3:]] == ["decimal(38,2)"] * 4
+    assert_same_rows(got.withColumns({c: got[c].cast("double") for c in got.columns[3:]}), path, ledger.ACCOUNT_STATEMENTS_SQL)
+
+
+def test_statements_carry_balances_per_currency(spark):
+    jan, mar = dt.date(2024, 1, 31), dt.date(2024, 3, 1)
+    rows = [(1, 7, jan, "C", "GBP", 1000), (1, 7, jan, "C", "GBP", 1000), (2, 7, mar, "D", "GBP", 1), (3, 7, mar, "C", "EUR", 5), (4, 7, mar, "X", "EUR", 9)]
+    entries = spark.createDataFrame(rows, "entry_id long, account_id long, booked_on date, direction string, currency string, amount_minor long")
+    got = {(r.currency, r.month.month): tuple(map(str, r[3:])) for r in ledger.account_statements(entries).collect()}
+    assert got == {("GBP", 1): ("0.00", "10.00", "0.00", "10.00"), ("GBP", 3): ("10.00", "0.00", "0.01", "9.99"), ("EUR", 3): ("0.00", "0.05", "0.00", "0.05")}

@@ -14,7 +14,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tidyload.plans import churn, cleaning, merges, outputs, profiles, quality, relations, words
+from tidyload.plans import activity, churn, cleaning, history, ledger, merges, outputs, patients, profiles, quality, relations, words
 
 JOBS = {
     "clean_accounts": cleaning.run_clean_accounts,
@@ -47,6 +47,14 @@ JOBS = {
     "merge_new_transactions": merges.run_merge_new_transactions,
     "delta_change_summary": merges.run_delta_change_summary,
     "combine_batches": merges.run_combine_batches,
+    "unusual_transactions": activity.run_unusual_transactions,
+    "retention_cohorts": activity.run_retention_cohorts,
+    "customer_profiles": activity.run_customer_profiles,
+    "account_history": history.run_account_history,
+    "account_statements": ledger.run_account_statements,
+    "balance_reconciliation": ledger.run_balance_reconciliation,
+    "note_keywords": words.run_note_keywords,
+    "patient_survival": patients.run_patient_survival,
     "quarantine_transactions": outputs.run_quarantine_transactions,
     "churn_model": churn.run_churn_model,
 }

@@ -4,6 +4,8 @@
 * ``skew_safe_join`` joins a one-row-per-key lookup to every row of a large
   frame: by counted broadcast when the lookup is small, otherwise by a shuffle
   in which the rows of hot keys are salted over many tasks.
+* ``likely_matches`` narrows a large stored frame to the keys of a smaller one
+  before any shuffle, by a filter of fixed size.
 """
 
 from __future__ import annotations
@@ -93,3 +95,24 @@ def skew_safe_join(
     hot = hot_keys(big, key, share)
     joined = salt_rows(big, key, hot, splits).join(salt_lookup(lookup, key, hot, splits), [key, SALT], how)
     return joined.drop(SALT)
+
+
+# 64-bit words of the filter that ``likely_matches`` broadcasts: at most this many rows, some 10 MB.
+FILTER_WORDS = 1 << 18
+
+
+def likely_matches(big: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows of ``big`` whose ``key`` is in ``keys``, and a few others whose hash falls on one of them.
+
+    The keys set bits in a filter of ``FILTER_WORDS`` words, which is broadcast whatever the number of keys,
+    so ``big`` is only scanned. Callers follow with an exact join, which then shuffles few rows. With
+    more keys than the filter has bits, most rows of ``big`` pass, and the exact join does the work.
+    Rows without a key are left out.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS * 64))
+    word, bit = F.floor(slot / 64).cast("int"), (slot % 64).cast("int")
+    set_bits = keys.filter(F.col(key).isNotNull()).select(word.alias("__word"), bit.alias("__bit"))
+    words = set_bits.groupBy("__word").agg(F.bit_or(F.expr("shiftleft(1L, __bit)")).alias("__set"))
+    placed = big.filter(F.col(key).isNotNull()).withColumns({"__word": word, "__bit": bit})
+    hit = placed.join(F.broadcast(words), "__word").filter("shiftrightunsigned(__set, __bit) & 1 = 1")
+    return hit.select(*big.columns)

@@ -4,6 +4,7 @@
 * ``upsert_latest``    - one row per key from the latest source holding it.
 * ``merge_into``       - the same, rewriting only the keys that arrive.
 * ``insert_new_keys``  - add only rows whose key is not stored yet.
+* ``new_versions``     - the arriving rows that change what is stored, for a table of versions.
 * ``classify_changes`` - label each delta row new / changed / unchanged / no_key.
 
 Every source carries a rank: the stored base is rank 0 and a delta batch ranks
@@ -21,6 +22,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidyload.operators.joins import likely_matches
+
 RANK = "__rank"
 
 
@@ -56,6 +59,26 @@ def upsert_latest(
     return best.select(*out).select(*cols, *([RANK] if keep_rank else []))
 
 
+def latest_in_batch(rows: DataFrame, key: str, order: Sequence[str] = ()) -> DataFrame:
+    """One row per non-NULL ``key`` of a single batch, chosen as ``upsert_latest`` chooses within a source."""
+    return upsert_latest(rows.withColumn(RANK, F.lit(0)), key, order)
+
+
+def new_versions(stored: DataFrame, incoming: DataFrame, key: str, batch_col: str) -> DataFrame:
+    """The rows of ``incoming`` that start a new version of their key, and whether the key was ``known`` before.
+
+    ``stored`` holds every version with the ``batch_col`` that started it; ``incoming`` holds one row per key.
+    A row starts a version if its key has none yet or if it differs from the key's latest one (NULLs equal).
+    Stored versions of other keys are only scanned.
+    """
+    cols = incoming.columns
+    versions = likely_matches(stored, incoming.select(key), key)
+    latest = versions.groupBy(key).agg(F.max_by(F.struct(*cols), batch_col).alias("__latest"))
+    return incoming.join(latest, key, "left").filter(~F.struct(*cols).eqNullSafe(F.col("__latest"))).select(
+        *cols, F.col("__latest").isNotNull().alias("known")
+    )
+
+
 def merge_into(stored: DataFrame, incoming: DataFrame, key: str, order: Sequence[str] = ()) -> DataFrame:
     """``upsert_latest`` of stored and incoming rows, touching only the keys that arrive.
 
@@ -84,7 +107,8 @@ def insert_new_keys(stored: DataFrame, incoming: DataFrame, key: str, batch_col:
     # Distinct rows per batch first: repeated rows fold map-side before any join.
     keyed = incoming.filter(F.col(key).isNotNull()).select(*cols, batch_col).distinct()
     first_batch = keyed.groupBy(key).agg(F.min(batch_col).alias("__first"))
-    stored_keys = stored.filter(F.col(key).isNotNull()).select(key).distinct()
+    # Only stored keys that may be arriving are shuffled.
+    stored_keys = likely_matches(stored.select(key), incoming.select(key), key).distinct()
     candidates = (
         keyed.join(first_batch, key)
         .filter(F.col(batch_col) == F.col("__first"))

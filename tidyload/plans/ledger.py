@@ -1,8 +1,10 @@
-"""Account balances checked against the general ledger."""
+"""Account balances checked against the general ledger, and monthly statements from it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidyload.functions import parse_date
@@ -55,3 +57,41 @@ SELECT k.account_id, k.opened, CAST(k.balance AS DECIMAL(38,2)) AS balance,
        CAST(k.balance AS DECIMAL(38,2)) - CAST(CAST(coalesce(t.pence, 0) AS DECIMAL(30,2)) / 100 AS DECIMAL(38,2)) AS difference
 FROM k LEFT JOIN t ON k.account_id = t.account_id
 """
+
+
+def account_statements(entries: DataFrame) -> DataFrame:
+    """Monthly statements: ``account_id, currency, month, opening_balance, money_in, money_out, closing_balance``.
+
+    Entries sent twice count once; entries without account, day, currency or amount, or with a direction other
+    than C and D, are left out. Entries are summed per month first, so the balances carried from month to
+    month run over an account's months, however many entries it has. Currencies are never added together.
+    """
+    usable = entries.distinct().filter("direction in ('C', 'D')").dropna(subset=["account_id", "booked_on", "currency", "amount_minor"])
+    minor = F.col("amount_minor").cast("decimal(20,0)")
+    months = usable.groupBy("account_id", "currency", F.trunc("booked_on", "month").alias("month")).agg(
+        *[F.coalesce(F.sum(F.when(F.col("direction") == side, minor)), F.lit(0)).cast("decimal(34,0)").alias(name) for side, name in (("C", "money_in"), ("D", "money_out"))]
+    )
+    so_far = Window.partitionBy("account_id", "currency").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    closing = F.sum(F.col("money_in") - F.col("money_out")).over(so_far).cast("decimal(36,0)")
+    rows = months.withColumn("closing_balance", closing).withColumn("opening_balance", F.expr("closing_balance - money_in + money_out"))
+    money = [(F.col(c).cast("decimal(36,0)") * F.lit(Decimal("0.01"))).cast("decimal(38,2)").alias(c) for c in ("opening_balance", "money_in", "money_out", "closing_balance")]
+    return rows.select("account_id", "currency", "month", *money)
+
+
+def run_account_statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly statements of every account and currency in the ledger."""
+    return account_statements(read_table(spark, source_dir, "ledger_entries"))
+
+
+ACCOUNT_STATEMENTS_SQL = """
+WITH m AS (
+  SELECT account_id, currency, CAST(date_trunc('month', booked_on) AS DATE) AS month,
+         sum(CASE WHEN direction = 'C' THEN amount_minor ELSE 0 END) AS i, sum(CASE WHEN direction = 'D' THEN amount_minor ELSE 0 END) AS o
+  FROM (SELECT DISTINCT * FROM ledger_entries)
+  WHERE direction IN ('C', 'D') AND account_id IS NOT NULL AND currency IS NOT NULL AND booked_on IS NOT NULL AND amount_minor IS NOT NULL
+  GROUP BY ALL),
+c AS (SELECT *, sum(i - o) OVER (PARTITION BY account_id, currency ORDER BY month) AS closing FROM m)
+SELECT account_id, currency, month, CAST((closing - i + o) AS DECIMAL(30,2)) / 100 AS opening_balance, CAST(i AS DECIMAL(30,2)) / 100 AS money_in,
+       CAST(o AS DECIMAL(30,2)) / 100 AS money_out, CAST(closing AS DECIMAL(30,2)) / 100 AS closing_balance
+FROM c
+"""

@@ -90,28 +90,28 @@ def run_combine_batches(spark: SparkSession, source_dir: str) -> DataFrame:
 # Reference SQL (DuckDB) for the same results, over the tables as views.
 
 _ACCOUNT_REST = "customer_id, account_type, open_date, credit_card, churn"
-_ACCOUNT_WINNER_ORDER = ", ".join(
+ACCOUNT_WINNER_ORDER = ", ".join(
     f"{c} DESC NULLS LAST" for c in ["last_activity_date", "balance", *_ACCOUNT_REST.split(", ")]
 )
-_ACCOUNT_COLS = ", ".join(S.ACCOUNT_COLUMNS)
+ACCOUNT_COLS = ", ".join(S.ACCOUNT_COLUMNS)
 
-_ACCOUNT_SOURCES_SQL = f"""
+ACCOUNT_SOURCES_SQL = f"""
 src AS (
-  SELECT {_ACCOUNT_COLS}, 0 AS rnk FROM ({clean_accounts_sql('bank_accounts')})
+  SELECT {ACCOUNT_COLS}, 0 AS rnk FROM ({clean_accounts_sql('bank_accounts')})
   UNION ALL
-  SELECT {_ACCOUNT_COLS}, batch_no AS rnk FROM ({clean_accounts_sql('account_deltas', ', batch_no')}))
+  SELECT {ACCOUNT_COLS}, batch_no AS rnk FROM ({clean_accounts_sql('account_deltas', ', batch_no')}))
 """
 
 UPSERT_ACCOUNTS_SQL = f"""
-WITH {_ACCOUNT_SOURCES_SQL},
+WITH {ACCOUNT_SOURCES_SQL},
 ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY rnk DESC, {_ACCOUNT_WINNER_ORDER}) AS rn
+  SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY rnk DESC, {ACCOUNT_WINNER_ORDER}) AS rn
   FROM src WHERE account_id IS NOT NULL)
-SELECT {_ACCOUNT_COLS} FROM ranked WHERE rn = 1
+SELECT {ACCOUNT_COLS} FROM ranked WHERE rn = 1
 """
 
 _CUSTOMER_COLS = ", ".join(S.CUSTOMER_COLUMNS)
-_CUSTOMER_WINNER_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in S.CUSTOMER_COLUMNS[1:])
+CUSTOMER_WINNER_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in S.CUSTOMER_COLUMNS[1:])
 
 UPSERT_CUSTOMERS_SQL = f"""
 WITH src AS (
@@ -119,7 +119,7 @@ WITH src AS (
   UNION ALL
   SELECT {_CUSTOMER_COLS}, batch_no AS rnk FROM ({CLEAN_CUSTOMER_DELTAS_SQL})),
 ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY rnk DESC, {_CUSTOMER_WINNER_ORDER}) AS rn
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY rnk DESC, {CUSTOMER_WINNER_ORDER}) AS rn
   FROM src WHERE customer_id IS NOT NULL)
 SELECT {_CUSTOMER_COLS} FROM ranked WHERE rn = 1
 """
@@ -140,10 +140,10 @@ WHERE d.transaction_id NOT IN (SELECT transaction_id FROM base WHERE transaction
 _SAME_ACCOUNT = " AND ".join(f"d.{c} IS NOT DISTINCT FROM s.{c}" for c in S.ACCOUNT_COLUMNS[1:])
 
 DELTA_CHANGE_SUMMARY_SQL = f"""
-WITH {_ACCOUNT_SOURCES_SQL},
+WITH {ACCOUNT_SOURCES_SQL},
 per_source AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY account_id, rnk ORDER BY {_ACCOUNT_WINNER_ORDER}) AS rn
+    SELECT *, row_number() OVER (PARTITION BY account_id, rnk ORDER BY {ACCOUNT_WINNER_ORDER}) AS rn
     FROM src WHERE account_id IS NOT NULL) WHERE rn = 1),
 d AS (SELECT row_number() OVER () AS rid, * FROM ({clean_accounts_sql('account_deltas', ', batch_no')})),
 prior AS (

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -31,6 +31,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/tidyload/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a new Parquet table under the shared root, so that later steps read it instead of computing it again."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def work_database(spark: SparkSession, name: str = "tidyload_work") -> str:
     """A catalog database whose tables live under the shared root; created when missing.
 
