@@ -6,6 +6,8 @@ import json
 
 import pytest
 from tidyload import programs
+from tidyload import schemas as S
+from tidyload.plans.loads import read_delta_batch
 
 
 def test_word_count_and_extract(spark, tmp_path):
@@ -32,3 +34,13 @@ def test_load_arguments(tmp_path):
 def test_missing_arguments_end_a_program(argv):
     with pytest.raises(SystemExit):
         programs.main(argv)
+
+
+def test_delta_files_without_batch_columns_are_read_whole(spark, tmp_path):
+    # Made-up transactions.
+    (tmp_path / "t.csv").write_text("transaction_id,account_id,transaction_type,amount,transaction_date\n1,7,Card,£5,02/01/2025\n2,7,,,\n")
+    rows = read_delta_batch(spark, str(tmp_path / "t.csv"), "transactions", None)
+    assert rows.columns == S.TRANSACTION_COLUMNS and sorted(r.transaction_id for r in rows.collect()) == [1, 2]
+    args = programs.parser().parse_args
+    (tmp_path / "db.json").write_text(json.dumps({"url": "jdbc:x", "driver": "y"}))
+    assert args(["incremental_load", "a", "c", "t", "--database", str(tmp_path / "db.json")]).batch is None

@@ -1,7 +1,7 @@
 """Four programs over files, started from the command line.
 
     python -m tidyload.programs full_load ACCOUNTS CUSTOMERS TRANSACTIONS OUTPUT_DIR --database SETTINGS
-    python -m tidyload.programs incremental_load ACCOUNTS CUSTOMERS TRANSACTIONS --batch N --database SETTINGS
+    python -m tidyload.programs incremental_load ACCOUNTS CUSTOMERS TRANSACTIONS [--batch N] --database SETTINGS
     python -m tidyload.programs word_count TEXT OUTPUT_DIR
     python -m tidyload.programs extract_columns INPUT OUTPUT_DIR
 
@@ -39,7 +39,7 @@ def parser() -> argparse.ArgumentParser:
             load.add_argument(target, help=f"headed CSV file of {target}")
         load.add_argument("--database", required=True, type=connection, help="JSON file with the connection's settings")
     programs.choices["full_load"].add_argument("output_dir", help="new folder for the cleaned CSV files")
-    programs.choices["incremental_load"].add_argument("--batch", type=int, required=True, help="number of the batch to append")
+    programs.choices["incremental_load"].add_argument("--batch", type=int, help="number of the batch to append; without it, the files have no batch columns and are appended whole")
     count = programs.add_parser("word_count")
     count.add_argument("text", help="plain text file or folder")
     count.add_argument("output_dir", help="new folder for the counts, as Parquet")
