@@ -208,6 +208,22 @@ def test_shingle_links_match_brute_force(spark, monkeypatch, words, percent):
     assert {i: r.n_shingles for i, r in got.items()} == {i: len(s) for i, s in sets.items()}
 
 
+def test_a_large_group_just_below_the_threshold(spark, monkeypatch):
+    """Copies about as far from their common origin as links reach; few of them link with each other."""
+    monkeypatch.setattr(shingle_join, "RARE", 10)
+    rng = random.Random(8)
+    origin, rows = prose(rng, 320).split(), []
+    for i in range(260):
+        copy = list(origin if i % 4 else rows[rng.randrange(len(rows))][1].split() if rows else origin)
+        for _ in range(rng.randrange(5, 11) if i % 4 else 4):
+            at = rng.randrange(len(copy))
+            copy[at : at + 1] = rng.choice([[], [rng.choice(WORDS)], [rng.choice(WORDS), copy[at]]])
+        rows.append((i, " ".join(copy)))
+    got = {r.doc_id: r.component_id for r in shingle_join.link_near_duplicates(frame(spark, rows)).collect()}
+    want = _groups({i: set(shingle_join.shingles(t, 5).tolist()) for i, t in rows}, 80)
+    assert got == want and len(set(want.values())) > 60
+
+
 def test_vector_links_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_join, "BLOCK", 40)
     monkeypatch.setattr(vector_join, "CELL", 60)

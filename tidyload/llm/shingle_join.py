@@ -10,8 +10,9 @@ shingle or two frequent ones in the same small group, so the pairs of a prefix s
 
 Candidates are verified on the whole texts. Each document is first compared with the most
 central document among those it meets, which joins most of a group of copies without looking at all its
-pairs. After that only documents that are still apart are paired, so no link between
-two groups is lost.
+pairs. What is still apart is told apart by the shingles in which each document differs from that centre: two
+documents of one centre can only link if they share most of these, and as such shingles are rare, few pairs
+meet. Documents of different centres are paired by their prefixes. So no link between two groups is lost.
 
 Only shingles whose hash is under a cut are indexed; the order puts those first, and a set
 with too few of them adds its next ones.
@@ -127,23 +128,58 @@ def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, f"doc_id {kind}, text string").dropDuplicates(["doc_id"])
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The ``src, dst`` of ``pairs`` whose whole texts reach the threshold."""
+def _compared(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """``src, dst, linked, n, other, differing`` of each pair: both sizes, and the shingles that only one of the two has.
+
+    ``differing`` is left empty where it would hold as many shingles as ``src``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            linked = []
+            rows = []
             for one, other in zip(b.column(2), b.column(3), strict=True):
                 x, y = shingles(one.as_py(), words), shingles(other.as_py(), words)
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                linked.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield b.filter(pa.array(linked, pa.bool_())).select(["src", "dst"])
+                differing = np.setxor1d(x, y, assume_unique=True)
+                linked = len(differing) * (100 + percent) <= (len(x) + len(y)) * (100 - percent)
+                rows.append((linked, len(x), len(y), _signed(differing if len(differing) < len(x) else x[:0])))
+            linked, n, m, differing = zip(*rows, strict=True) if rows else ((), (), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [b.column(0), b.column(1), pa.array(linked, pa.bool_()), pa.array(n, pa.int64()), pa.array(m, pa.int64()), pa.array(differing, pa.list_(pa.int64()))],
+                ["src", "dst", "linked", "n", "other", "differing"])
 
     first = texts.select(F.col("doc_id").alias("src"), F.col("text").alias("one"))
     second = texts.select(F.col("doc_id").alias("dst"), F.col("text").alias("other"))
     rows = pairs.join(first, "src").join(second, "dst").select("src", "dst", "one", "other")
     kind = rows.schema["src"].dataType.simpleString()
-    return rows.mapInArrow(run, f"src {kind}, dst {kind}")
+    return rows.mapInArrow(run, f"src {kind}, dst {kind}, linked boolean, n long, other long, differing array<long>")
+
+
+def _around_centres(compared: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """``src, dst`` of documents of one centre that may link although their labels differ.
+
+    The symmetric difference of two documents is that of their differences from the centre, so these must share a number of
+    shingles that follows from the sizes. With the rarest first, the first shared one then lies near the front of
+    both. Of two documents with different labels, one at least is not linked to the centre; then the
+    other's first half is enough, which rarely goes beyond shingles of its own.
+    """
+    less, more = 100 - percent, 100 + percent
+    around = compared.filter(F.size("differing") > 0).join(labels, F.col("src") == F.col("doc_id"), "left")
+    around = around.select(F.col("src").alias("doc_id"), F.col("dst").alias("centre"), "linked", "n", "other", F.coalesce("label", "src").alias("label"), F.size("differing").alias("away"), "differing")
+    tokens = around.withColumn("token", F.explode("differing")).drop("differing")
+    shared = written(tokens.groupBy("centre", "token").agg(F.count(F.lit(1)).alias("df")).filter("df > 1"), "centre-counts")
+    ordered = tokens.join(shared, ["centre", "token"], "left").groupBy("doc_id", "centre", "linked", "n", "other", "label", "away").agg(
+        F.array_sort(F.collect_list(F.struct(F.coalesce("df", F.lit(1)).alias("df"), "token"))).alias("t")
+    )
+    placed = ordered.select("*", F.posexplode("t").alias("pos", "s")).filter("s.df > 1").withColumn("token", F.col("s.token")).drop("t", "s")
+    half = 2 * more * F.col("pos") <= more * F.col("away") + less * (F.col("n") - F.col("other")) + 2 * more
+    full = percent * F.col("pos") <= less * F.col("n")
+    placed = written(placed.withColumns({"asks": half, "answers": ~F.col("linked") & full}).filter("asks or answers"), "centre-differences")
+    a, b = placed.filter("asks").alias("a"), placed.filter("answers").alias("b")
+    room = less * (F.col("a.n") + F.col("b.n"))
+    further = more * (F.col("a.away") - F.col("b.away"))
+    fits = (2 * more * F.col("a.pos") <= room + further) & (2 * more * F.col("b.pos") <= room - further)
+    met = a.join(b, (F.col("a.centre") == F.col("b.centre")) & (F.col("a.token") == F.col("b.token")) & (F.col("a.label") != F.col("b.label")) & fits)
+    return met.select(F.least("a.doc_id", "b.doc_id").alias("src"), F.greatest("a.doc_id", "b.doc_id").alias("dst"))
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
@@ -206,17 +242,21 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     met = signed.join(centre, "signature").filter("doc_id <> dst").groupBy("doc_id", "dst").agg(F.count(F.lit(1)).alias("n"))
     pairs = met.groupBy(F.col("doc_id").alias("src")).agg(F.max_by("dst", F.struct("n", "dst")).alias("dst"))
     texts = written(_texts_of(docs, near), "shingle-texts")
-    links = written(_verified(pairs, texts, words, percent), "shingle-links")
+    compared = written(_compared(pairs, texts, words, percent), "shingle-compared")
+    links = compared.filter("linked").select("src", "dst")
     joined = connected_components(links).withColumnRenamed("node", "doc_id")
 
-    placed = signed.join(joined, "doc_id", "left").select("signature", "doc_id", F.coalesce("label", "doc_id").alias("label"))
-    placed = written(placed, "shingle-placed")
-    mixed = placed.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low <> high")
-    mixed = written(mixed.select("signature"), "shingle-mixed")
-    apart = written(placed.join(mixed, "signature", "left_semi").join(near.select("doc_id", "n", "parity"), "doc_id"), "shingle-apart")
-    rest = apart.alias("a").join(apart.alias("b"), (F.col("a.signature") == F.col("b.signature")) & (F.col("a.label") < F.col("b.label")) & _may_link("a", "b", percent))
-    rest = rest.select(F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst")).distinct()
-    links = links.unionByName(_verified(rest, texts, words, percent))
+    around = compared.filter(F.size("differing") > 0).select(F.col("src").alias("doc_id"), F.col("dst").alias("centre"))
+    known = written(near.select("doc_id", "n", "parity").join(joined, "doc_id", "left").join(around, "doc_id", "left").select(
+        "doc_id", "n", "parity", F.coalesce("label", "doc_id").alias("label"), F.coalesce("centre", "doc_id").alias("centre")), "shingle-labels")
+    placed = written(signed.select("signature", "doc_id").join(known.drop("n", "parity"), "doc_id"), "shingle-placed")
+    mixed = placed.groupBy("signature").agg(*[f(c).alias(f"{f.__name__}_{c}") for c in ("label", "centre") for f in (F.min, F.max)])
+    mixed = written(mixed.filter("min_label <> max_label and min_centre <> max_centre").select("signature"), "shingle-mixed")
+    apart = written(placed.join(mixed, "signature", "left_semi").join(known.select("doc_id", "n", "parity"), "doc_id"), "shingle-apart")
+    foreign = (F.col("a.label") < F.col("b.label")) & (F.col("a.centre") != F.col("b.centre"))
+    rest = apart.alias("a").join(apart.alias("b"), (F.col("a.signature") == F.col("b.signature")) & foreign & _may_link("a", "b", percent))
+    rest = rest.select(F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst")).unionByName(_around_centres(compared, joined, percent)).distinct()
+    links = links.unionByName(_compared(rest, texts, words, percent).filter("linked").select("src", "dst"))
 
     final = connected_components(links).withColumnRenamed("node", "first")
     classes = written(alike.join(final, "first", "left").select("digest", F.coalesce("label", "first").alias("component_id")), "shingle-components")
