@@ -28,7 +28,15 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares four fifths of its five-word shingles."""
+    """Keep the first document of each group that shares four fifths of its five-word shingles.
+
+    Of rows that repeat a ``doc_id``, the one with the smallest text stays, then with the smallest other columns.
+    """
+    repeated = written(docs.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
+    if not repeated.isEmpty():
+        rest = [c for c in docs.columns if c not in ("doc_id", "text")]
+        first = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct("text", *rest)).alias("row")).select("doc_id", "row.*")
+        docs = written(docs.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(first.select(docs.columns)), "single-ids")
     return _without(docs, link_near_duplicates(docs).filter("component_id <> doc_id"))
 
 
