@@ -124,7 +124,14 @@ def test_keeping_known_languages_keeps_every_column(spark):
     kept = language.keep_known_languages(docs, model)
     assert kept.dtypes == docs.dtypes
     assert sorted(map(tuple, kept.collect())) == sorted((*r, "own") for r in rows)
-    assert language.keep_known_languages(docs, language.fit_languages(docs.limit(0))).isEmpty()
+    # Without any labelled row no language can be rejected.
+    assert sorted(map(tuple, language.keep_known_languages(docs, language.fit_languages(docs.limit(0))).collect())) == sorted((*r, "own") for r in rows)
+
+
+def test_rare_languages_are_learned(spark):
+    rows = [(i, f"{word} {i % 7} {word}", word) for i in range(40) for word in ("north", "süden")] + [(1_001, "öster västra öster", "rare")]
+    model = language.fit_languages(frame(spark, rows, "doc_id long, text string, lang string"))
+    assert model.languages == ["north", "rare", "süden"]
 
 
 def letter_ratios(words: dict[str, tuple[int, int]]) -> dict[str, float]:
@@ -245,6 +252,28 @@ def test_vector_links_match_brute_force(spark, monkeypatch):
     assert all(got[i].n_links == 0 and got[i].kept for i, *_ in odd)
 
 
+def test_phrases_of_many_documents_are_no_passage(spark):
+    rng = random.Random(12)
+    phrases = [prose(rng, 5).capitalize() + "." for _ in range(10)]
+    passage = " ".join(prose(rng, 12).capitalize() + "." for _ in range(4))
+    docs = [(i, f"{prose(rng, 20)}. {p}") for i, p in enumerate(phrases)] + [(20, f"{prose(rng, 9)}. {passage}")]
+    docs += [(30, " ".join(phrases)), (31, f"{' '.join(phrases[:3])} {passage}"), (32, f"{' '.join(phrases)} {passage} {phrases[4]}")]
+    got = {r.doc_id: r.text for r in passages.remove_repeated_passages(frame(spark, docs)).collect()}
+    assert got[30] == " ".join(phrases) and passage not in got[31] and passage not in got[32]
+    assert phrases[0] in got[32] and got[20] == docs[10][1]
+    assert {r.doc_id: r.text for r in passages.remove_repeated_passages(frame(spark, docs), min_words=100).collect()} == dict(docs)
+
+
+def test_only_matches_that_line_up_are_a_leak(spark):
+    rng = random.Random(13)
+    item = prose(rng, 40).split()
+    apart = f"{' '.join(item[:12])} {prose(rng, 60)} {' '.join(item[28:])}"
+    shifted = f"{prose(rng, 33)} {' '.join(item[:12])} one more {' '.join(item[12:30])} {prose(rng, 60)}"
+    docs = frame(spark, [(1, apart), (2, shifted), (3, " ".join(item[:10]))])
+    got = {r.doc_id: r.words_found for r in decontamination.leaked_passages(docs, frame(spark, [(1, " ".join(item))], "item_id long, text string")).collect()}
+    assert set(got) == {2} and got[2] >= 28
+
+
 def test_leaks_survive_replaced_words(spark):
     rng = random.Random(5)
     items = [(i, prose(rng, n)) for i, n in enumerate([30, 40, 7, 2, 25])] + [(9, None)]

@@ -5,7 +5,8 @@ matches when an ignored word was replaced. Several fixed masks ignore different
 places. The seeds of the benchmark and of the documents are joined on their hashes.
 A match only shows where to look: each seed carries the words around its window, and
 item and document are compared there word by word. An item counts as leaked when the words found
-equal around all its matches are enough of it, whatever was replaced, added or left out between them.
+equal around matches that line up are enough of it, whatever was replaced, added or left out between them.
+Matches line up when they put the item's beginning at about the same place of the document.
 Short items have masks of their own length. The shortest are matched exactly, where they stand alone.
 
 A filter of fixed size, made from the benchmark's hashes, lets a document's task keep
@@ -36,7 +37,7 @@ TOLERANT = 5
 # Words compared before a window's start, and from it on.
 BEFORE, AFTER = 16, 25
 # Share of an item's words, and their least number, that a document must hold.
-SHARE = 0.4
+SHARE = 0.6
 LEAST = 10
 FILTER_BITS = 22
 # Words of documents hashed together.
@@ -131,11 +132,12 @@ def benchmark_seeds(items: DataFrame) -> DataFrame:
 
 
 def document_seeds(docs: DataFrame, numbers: list[int], filled: np.ndarray) -> DataFrame:
-    """``seed, mask, doc_id, around`` for the windows of rows of ``doc_id, text`` that pass the filter."""
+    """``seed, mask, doc_id, pos, around`` for the windows of rows of ``doc_id, text`` that pass the filter."""
 
     def matches(ids: list, kind: pa.DataType, texts: list[str], words: list[list[str]]) -> Iterator[pa.RecordBatch]:
         hashes = hash_words([w for own in words for w in own])
         owner = np.repeat(np.arange(len(texts)), [len(own) for own in words])
+        first_word = np.searchsorted(owner, np.arange(len(texts)))
         for number in numbers:
             seeds, length = _seeds(hashes, number), ALL_MASKS[number][1]
             first, second = _slots(seeds)
@@ -143,9 +145,8 @@ def document_seeds(docs: DataFrame, numbers: list[int], filled: np.ndarray) -> D
             found = found[filled[second[found]]]
             found = found[owner[found] == owner[found + length - 1]]  # a window ends in the text it starts in
             if length < TOLERANT:
-                begins = np.searchsorted(owner, np.arange(len(texts)))
                 each = np.split(found, np.flatnonzero(np.diff(owner[found])) + 1) if len(found) else []
-                found = np.concatenate([part[_alone(texts[o], part - begins[o], length)] for part in each for o in [owner[part[0]]]] or [found])
+                found = np.concatenate([part[_alone(texts[o], part - first_word[o], length)] for part in each for o in [owner[part[0]]]] or [found])
             for start in range(0, len(found), BLOCK_MATCHES):
                 part = found[start : start + BLOCK_MATCHES]
                 around = _around(hashes, owner, part, 0)
@@ -154,8 +155,9 @@ def document_seeds(docs: DataFrame, numbers: list[int], filled: np.ndarray) -> D
                 once = np.unique(np.stack([owner[part].astype(np.uint64), seeds[part], digest]), axis=1, return_index=True)[1]
                 part, n = part[once], len(once)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(seeds[part].view(np.int64)), pa.array(np.full(n, number, np.int32)), pa.array([ids[i] for i in owner[part]], kind), _lists(around[once])],
-                    ["seed", "mask", "doc_id", "around"])
+                    [pa.array(seeds[part].view(np.int64)), pa.array(np.full(n, number, np.int32)), pa.array([ids[i] for i in owner[part]], kind),
+                     pa.array((part - first_word[owner[part]]).astype(np.int32)), _lists(around[once])],
+                    ["seed", "mask", "doc_id", "pos", "around"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -172,15 +174,15 @@ def document_seeds(docs: DataFrame, numbers: list[int], filled: np.ndarray) -> D
                 yield from matches(ids, b.column(0).type, texts, words)
 
     rows = docs.select("doc_id", "text").dropna()
-    return rows.mapInArrow(run, f"seed long, mask int, doc_id {rows.schema['doc_id'].dataType.simpleString()}, around array<int>")
+    return rows.mapInArrow(run, f"seed long, mask int, doc_id {rows.schema['doc_id'].dataType.simpleString()}, pos int, around array<int>")
 
 
-def leaked_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
+def leaked_passages(docs: DataFrame, items: DataFrame, share: float = SHARE) -> DataFrame:
     """``doc_id, item_id, words_found, item_words`` for every item that a document holds.
 
     ``docs`` has ``doc_id, text`` and ``items`` has ``item_id, text``; words are compared in lower case
-    without punctuation, and each character of a script without spaces is a word. An item is held when a document has ``SHARE`` of its words, and ``LEAST`` or
-    all of them, at the same places around matching windows. Rows without id or text match nothing; repeated rows count once.
+    without punctuation, and each character of a script without spaces is a word. An item is held when a document has ``share`` of its words, and ``LEAST`` or
+    all of them, at the same places around matching windows, within a stretch about as long as the item. Rows without id or text match nothing; repeated rows count once.
     Of an item under ``SHORT`` words one word may differ. One under ``TOLERANT`` words must be held exactly and
     stand alone between breaks, since so few words also occur in any other sentence. Other columns are left out.
     """
@@ -194,12 +196,17 @@ def leaked_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     numbers = [r["mask"] for r in seeds.select("mask").distinct().collect()]
     found = join_small(document_seeds(docs, numbers, filled), seeds, ["seed", "mask"], "inner")
     equal = F.filter(F.sequence(F.lit(0), F.lit(BEFORE + AFTER - 1)), lambda i: F.get("around", i) == F.get("item_around", i))
-    proven = found.select("doc_id", "item_id", "words", "at", F.explode(equal).alias("place"))
-    proven = proven.select("doc_id", "item_id", "words", (F.col("at") + F.col("place")).alias("word")).distinct()
+    # Where the item would begin, in two grids of the item's length, so that words added or left out in between do not part matches.
+    begins = F.col("pos") - F.col("at")
+    stretch = F.array(F.floor(2 * begins / F.col("words") / 2) * 2, F.floor((2 * begins / F.col("words") + 1) / 2) * 2 + 1)
+    proven = found.select("doc_id", "item_id", "words", "at", F.explode(stretch).alias("stretch"), equal.alias("places"))
+    proven = proven.select("doc_id", "item_id", "words", "stretch", "at", F.explode("places").alias("place"))
+    proven = proven.select("doc_id", "item_id", "words", "stretch", (F.col("at") + F.col("place")).alias("word")).distinct()
     most = F.col("item_words") - (F.col("item_words") >= TOLERANT).cast("int")
-    enough = F.least(most, F.greatest(F.lit(LEAST), F.col("item_words") * SHARE))
+    enough = F.least(most, F.greatest(F.lit(LEAST), F.col("item_words") * share))
+    held = proven.groupBy("doc_id", "item_id", "stretch").agg(F.count(F.lit(1)).alias("words_found"), F.max("words").alias("item_words"))
     return (
-        proven.groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("words_found"), F.max("words").alias("item_words"))
+        held.groupBy("doc_id", "item_id").agg(F.max("words_found").alias("words_found"), F.max("item_words").alias("item_words"))
         .filter(F.col("words_found") >= enough)
     )
 

@@ -28,11 +28,9 @@ BUCKETS = 2 << BITS  # one half for each subword length
 WIDTH = 16
 EPOCHS = 8
 RATE = 0.5
-# Labelled documents drawn per language, in expectation, and the fewest a language needs to be learned.
+# Labelled documents drawn per language and bytes of text drawn in all, both in expectation.
 SAMPLE = 300
-FEWEST = 5
-# The most frequent languages that are learned.
-LANGUAGES = 200
+SAMPLE_BYTES = 64 << 20
 # Share of right calibration predictions that the rejection score may turn away.
 REJECTED = 0.001
 # Fewest calibration texts that set a length's lowest score; fewer are joined by those of the next lengths.
@@ -133,18 +131,21 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     """Learn the values of ``lang`` from ``doc_id, text, lang``, leaving out fold 0.
 
     About ``SAMPLE`` documents per language are drawn by a hash of their id and used with their whole
-    texts. Rows without text or lang are ignored, and so are languages with fewer than
-    ``FEWEST`` rows. With nothing to learn from, the model knows no language.
+    texts; where these would hold more than ``SAMPLE_BYTES``, each language gets an equal part of that. Every language
+    gives one document at least. Rows without text or lang are ignored. With nothing
+    to learn from, the model knows no language.
     """
     bound_batches(docs.sparkSession)
     usable = docs.select("doc_id", "text", "lang").filter((fold() != 0) & F.col("text").isNotNull() & F.col("lang").isNotNull())
-    counts = usable.groupBy("lang").count().filter(F.col("count") >= FEWEST).orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
+    counts = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"), F.sum(F.octet_length("text")).alias("bytes"), F.min(draw).alias("least")).collect()
     languages = sorted(r["lang"] for r in counts)
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.float32))
-    rates = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], min(1.0, SAMPLE / r["count"]))])
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
-    sample = usable.filter(draw < F.element_at(rates, F.col("lang"))).select("lang", fold().alias("fold"), "text")
+    share = {r["lang"]: min(SAMPLE / r["rows"], SAMPLE_BYTES / len(languages) / max(1, r["bytes"])) for r in counts}
+    # Every language gives the document with the smallest draw at least.
+    rates = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], max(share[r["lang"]], r["least"]))])
+    sample = usable.filter(draw <= F.element_at(rates, F.col("lang"))).select("lang", fold().alias("fold"), "text")
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -205,7 +206,12 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs`` whose language is accepted, with all their columns. No text is shuffled for it."""
+    """The rows of ``docs`` whose language is accepted, with all their columns. No text is shuffled for it.
+
+    A model that knows no language cannot reject any: then all texts with a letter stay.
+    """
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     bound_batches(docs.sparkSession)
     return docs.filter(language_of("text", model)["accepted"])
 

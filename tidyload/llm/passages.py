@@ -5,8 +5,8 @@ every capital letter after white space, so a passage pasted into the middle of a
 sentence is cut like its original. Chinese and Japanese sentences end without white space, and
 length is also counted in characters where words are not spaced. Units are normalised and hashed, and equal hashes
 are grouped over all documents. The earliest unit of each group stays; later ones are
-repeats. A run of repeats is removed when it has ``MIN_WORDS`` words, so phrases
-and short lines that are common anywhere stay.
+repeats. A run of repeats is removed when it has ``MIN_WORDS`` words and most of them come from one
+earlier document, so phrases and short lines that are common anywhere stay, also side by side.
 
 The result states where the removed spans were in the original text.
 """
@@ -75,30 +75,51 @@ def unit_digests(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, f"digest long, doc_id {rows.schema['doc_id'].dataType.simpleString()}, unit int")
 
 
-def removed_spans(text: str, repeated: set[int]) -> list[dict[str, int]]:
-    """Spans of ``text`` to remove, given the numbers of its repeated units.
+def _copied_parts(run: list[tuple[int, int, int, int | None]], min_words: int) -> Iterator[dict[str, int]]:
+    """The parts of a run of repeated units (start, end, words, earlier document) that one document explains.
+
+    A document explains what lies between the first and last unit that it holds, if it has most of the words there.
+    """
+    total = sum(words for *_, words, _ in run)
+    held: dict[int | None, int] = {}
+    for *_, words, source in run:
+        if source is not None:
+            held[source] = held.get(source, 0) + words
+    if total >= min_words and 2 * max(held.values()) >= total:
+        yield {"start": run[0][0], "end": run[-1][1]}
+        return
+    done = 0
+    for source in held:
+        own = [i for i, unit in enumerate(run) if unit[3] == source]
+        part = run[own[0] : own[-1] + 1]
+        words = sum(unit[2] for unit in part)
+        if words >= min_words and 2 * held[source] >= words and part[0][0] >= done:
+            done = part[-1][1]
+            yield {"start": part[0][0], "end": done}
+
+
+def removed_spans(text: str, repeated: dict[int, int], min_words: int = MIN_WORDS) -> list[dict[str, int]]:
+    """Spans of ``text`` to remove, given its repeated units by number, each with the earlier document that holds it.
 
     Units too short to be looked up continue a run but do not start one or end it.
     """
-    spans, start, end, words, waiting = [], None, 0, 0, 0
+    spans, run, waiting = [], [], []
     for k, (a, b, _, length) in enumerate([*units(text), (len(text), len(text), "", UNIT_WORDS)]):
         if k in repeated:
-            if start is None:
-                start, waiting = a, 0
-            end, words, waiting = b, words + waiting + length, 0
+            run += [*waiting, (a, b, length, repeated[k])]
+            waiting = []
         elif length < UNIT_WORDS:
-            waiting += length
+            waiting += [(a, b, length, None)] if run else []
         else:
-            if start is not None and words >= MIN_WORDS:
-                spans.append({"start": start, "end": end})
-            start, words, waiting = None, 0, 0
+            spans += _copied_parts(run, min_words) if run else []
+            run, waiting = [], []
     return spans
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and ``removed``: their spans in the original text.
 
-    The occurrence with the smallest ``doc_id``, and in it the first, stays. NULL and empty texts, and rows
+    The occurrence with the smallest ``doc_id``, and in it the first, stays; passages under ``min_words`` words stay everywhere. NULL and empty texts, and rows
     without ``doc_id``, come back as they are. Rows that repeat a ``doc_id`` are taken for one
     document and cut alike. All other columns stay, except one already named ``removed``, which is replaced.
     """
@@ -109,7 +130,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     shared = written(shared.filter("n > 1").select("digest", "first"), "passage-groups")
     later = found.join(shared, "digest").filter(F.struct("doc_id", "unit") > F.col("first"))
     # A document's list is bounded by its own length.
-    repeated = later.groupBy("doc_id").agg(F.collect_set("unit").alias("__repeated"))
+    repeated = later.groupBy("doc_id").agg(F.map_from_entries(F.collect_set(F.struct("unit", F.xxhash64("first.doc_id").alias("source")))).alias("__repeated"))
     marked = docs.join(repeated, "doc_id", "left").select(*[F.col(f"`{c}`") for c in docs.columns], "__repeated")
     schema = T.StructType([*docs.schema.fields, T.StructField("removed", SPANS)])
     place = docs.columns.index("text")
@@ -120,7 +141,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
             texts, spans = [], []
             for text, numbers in zip(b.column(place), b.column(b.num_columns - 1), strict=True):
                 text = text.as_py()
-                gone = removed_spans(text, set(numbers.as_py())) if text and numbers.is_valid else []
+                gone = removed_spans(text, dict(numbers.as_py()), min_words) if text and numbers.is_valid else []
                 keep = zip([0, *[s["end"] for s in gone]], [*[s["start"] for s in gone], len(text or "")], strict=True)
                 texts.append("".join([text[a:z] for a, z in keep]) if gone else text)
                 spans.append(gone)
