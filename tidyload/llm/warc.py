@@ -172,48 +172,79 @@ def frames(stream, name: str) -> Iterator[bytes]:
         yield b"".join(parts)
 
 
+def _fields(lines: list[bytes]) -> dict[str, str]:
+    """Header fields by lower-case name; a line that begins with white space continues the one before."""
+    out, last = {}, ""
+    for line in lines:
+        text = line.decode(errors="replace")
+        if text[:1] in (" ", "\t") and last:
+            out[last] += " " + text.strip()
+        elif ":" in text:
+            last, _, value = text.partition(":")
+            last = last.strip().lower()
+            out[last] = value.strip()
+    return out
+
+
 def parse(data: bytes, name: str) -> dict:
-    """Headers and payload of one record, after checking its version, lengths, ending and payload digest."""
+    """Headers and payload of one record, after checking its version, lengths, ending and payload digest.
+
+    The payload is what follows the HTTP headers, or the whole block of a record without any, such as ``warcinfo``. HTTP
+    headers may leave out the length, and it may differ where the payload was encoded for transfer or cut by the
+    crawler. Without a payload digest, one is computed for all but revisits. Digests other than SHA-1 are not checked.
+    """
     head, found, rest = data.partition(b"\r\n\r\n")
-    version, *lines = head.decode().split("\r\n")
-    headers = {k.lower(): v for k, v in (line.split(": ", 1) for line in lines)}
-    if not found or version not in ("WARC/1.0", "WARC/1.1"):
+    version, *lines = head.split(b"\r\n")
+    if not found or version not in (b"WARC/1.0", b"WARC/1.1"):
         raise ValueError(f"{name}: not a WARC record: {version[:40]!r}")
+    headers = _fields(lines)
+    record, kind = headers.get("warc-record-id", "a record without id"), headers.get("warc-type")
+    if not headers.get("content-length", "").isdigit():
+        raise ValueError(f"{name}: {record} states no length")
     length = int(headers["content-length"])
     if len(rest) != length + 4 or rest[length:] != b"\r\n\r\n":
-        raise ValueError(f"{name}: {headers['warc-record-id']} has {len(rest) - 4} bytes and states {length}")
-    http, _, payload = rest[:length].partition(b"\r\n\r\n")
-    stated = next(int(x[15:]) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:"))
-    digest = headers["warc-payload-digest"].removeprefix("sha1:")
-    if headers["warc-type"] == "response":
-        if len(payload) != stated or base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
-            raise ValueError(f"{name}: the payload of {headers['warc-record-id']} differs from its headers")
+        raise ValueError(f"{name}: {record} has {len(rest) - 4} bytes and states {length}")
+    http, payload = {}, rest[:length]
+    if headers.get("content-type", "").startswith("application/http") or kind in ("response", "request", "revisit") and payload[:5] == b"HTTP/":
+        front, _, payload = payload.partition(b"\r\n\r\n")
+        http = _fields(front.split(b"\r\n")[1:])
+    stated = int(http["content-length"]) if http.get("content-length", "").isdigit() else None
+    digest = headers.get("warc-payload-digest", "")
+    digest = digest[5:].upper() if digest.lower().startswith("sha1:") else digest or None
+    if kind != "revisit":
+        own = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        recoded = "warc-truncated" in headers or "transfer-encoding" in http or "content-encoding" in http
+        if (stated not in (None, len(payload)) and not recoded) or (digest and ":" not in digest and len(digest) == 32 and digest != own):
+            raise ValueError(f"{name}: the payload of {record} differs from its headers")
+        stated, digest = len(payload), digest or own
     return {"headers": headers, "payload": payload, "payload_bytes": stated, "payload_digest": digest}
 
 
 def _page(uri: str | None) -> int | None:
-    number = (uri or "").strip("<>").removeprefix(PAGE_URN)
-    return int(number) if number else None
+    """The page number in an id that ``write_archives`` made; NULL for other ids."""
+    uri = (uri or "").strip("<>")
+    number = uri.removeprefix(PAGE_URN)
+    return int(number) if uri.startswith(PAGE_URN) and number.lstrip("-").isdigit() else None
 
 
 def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
     """Every record of the files named in column ``archive``, checked; each file is read by one task.
 
-    Returns ``page_id, record_type, refers_to, url, payload_bytes, payload_digest, payload``; the
-    payload is NULL for revisits and, with ``payloads=False``, for all records. A damaged
-    record raises an error that names its file.
+    Returns ``page_id, record_type, refers_to, url, payload_bytes, payload_digest, payload, record_id``; the
+    payload is NULL for revisits and, with ``payloads=False``, for all records. ``page_id`` and ``refers_to`` are NULL in archives that
+    others wrote, and a record without a URL, such as ``warcinfo``, has a NULL one. A damaged record raises an error that names its file.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name in (x.as_py() for b in batches for x in b.column(0)):
             files, path = _open(name)
-            with files.open_input_stream(path) as stream:
+            with files.open_input_stream(path, compression=None) as stream:
                 rows, size = [], 0
                 for r in (parse(x, name) for x in frames(stream, name)):
                     h = r["headers"]
-                    full = payloads and h["warc-type"] == "response"
-                    rows.append((_page(h["warc-record-id"]), h["warc-type"], _page(h.get("warc-refers-to")), h["warc-target-uri"],
-                                 r["payload_bytes"], r["payload_digest"], r["payload"] if full else None))
+                    full = payloads and h.get("warc-type") != "revisit"
+                    rows.append((_page(h.get("warc-record-id")), h.get("warc-type"), _page(h.get("warc-refers-to")), h.get("warc-target-uri"),
+                                 r["payload_bytes"], r["payload_digest"], r["payload"] if full else None, h.get("warc-record-id")))
                     size += len(r["payload"]) if full else 0
                     if len(rows) >= 10_000 or size >= 16 << 20:
                         yield pack(rows)
@@ -221,17 +252,17 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                 if rows:
                     yield pack(rows)
 
-    kinds = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.binary()]
-    names = ["page_id", "record_type", "refers_to", "url", "payload_bytes", "payload_digest", "payload"]
+    kinds = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.binary(), pa.string()]
+    names = ["page_id", "record_type", "refers_to", "url", "payload_bytes", "payload_digest", "payload", "record_id"]
 
     def pack(rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
     spread = archives.select("archive").repartition(max(1, archives.count()))
-    return spread.mapInArrow(run, "page_id long, record_type string, refers_to long, url string, payload_bytes long, payload_digest string, payload binary")
+    return spread.mapInArrow(run, "page_id long, record_type string, refers_to long, url string, payload_bytes long, payload_digest string, payload binary, record_id string")
 
 
 def run_archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to archives under the shared folder and read every record back."""
     archives = write_archives(read(spark, folder, "pages"), work_dir(spark, "warc"))
-    return read_archives(archives, payloads=False).drop("payload", "url")
+    return read_archives(archives, payloads=False).drop("payload", "url", "record_id")
