@@ -57,6 +57,11 @@ def test_archives_round_trip(spark):
     html = ["<p>same</p>", "<p>same</p>", None, "", "<i>ü</i>", "x" * 200_000]
     pages = frame(spark, [(i, None if i == 4 else f"http://example.com/{i}\r\n", h) for i, h in enumerate(html)], "page_id long, url string, html string")
     files = warc.write_archives(pages, work_dir(spark, "warc-test"))
+    for row in files.collect():
+        with open(row.archive.removeprefix("file:"), "rb") as file:
+            assert file.read(4) in (b"\x28\xb5\x2f\xfd", warc.struct.pack("<I", warc.DICTIONARY_MAGIC))
+            file.seek(0)
+            assert next(iter(warc.frames(file, "own"))).startswith(b"WARC/1.1")  # compressed once
     got = {r.page_id: r for r in warc.read_archives(files).collect()}
     assert {i: (r.record_type, r.refers_to) for i, r in got.items()} == {
         0: ("revisit", 1), 1: ("response", None), 2: ("revisit", 3), 3: ("response", None), 4: ("response", None), 5: ("response", None)}

@@ -135,17 +135,18 @@ def _compared(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            rows = []
-            for one, other in zip(b.column(2), b.column(3), strict=True):
-                x, y = shingles(one.as_py(), words), shingles(other.as_py(), words)
-                differing = np.setxor1d(x, y, assume_unique=True)
-                linked = len(differing) * (100 + percent) <= (len(x) + len(y)) * (100 - percent)
-                rows.append((linked, len(x), len(y), _signed(differing if len(differing) < len(x) else x[:0])))
-            linked, n, m, differing = zip(*rows, strict=True) if rows else ((), (), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [b.column(0), b.column(1), pa.array(linked, pa.bool_()), pa.array(n, pa.int64()), pa.array(m, pa.int64()), pa.array(differing, pa.list_(pa.int64()))],
-                ["src", "dst", "linked", "n", "other", "differing"])
+        for whole in batches:
+            for start in range(0, whole.num_rows, 100):
+                b, rows = whole.slice(start, 100), []
+                for one, other in zip(b.column(2), b.column(3), strict=True):
+                    x, y = shingles(one.as_py(), words), shingles(other.as_py(), words)
+                    differing = np.setxor1d(x, y, assume_unique=True)
+                    linked = len(differing) * (100 + percent) <= (len(x) + len(y)) * (100 - percent)
+                    rows.append((linked, len(x), len(y), _signed(differing if len(differing) < len(x) else x[:0])))
+                linked, n, m, differing = zip(*rows, strict=True)
+                yield pa.RecordBatch.from_arrays(
+                    [b.column(0), b.column(1), pa.array(linked), pa.array(n, pa.int64()), pa.array(m, pa.int64()), pa.array(differing, pa.list_(pa.int64()))],
+                    ["src", "dst", "linked", "n", "other", "differing"])
 
     first = texts.select(F.col("doc_id").alias("src"), F.col("text").alias("one"))
     second = texts.select(F.col("doc_id").alias("dst"), F.col("text").alias("other"))

@@ -79,7 +79,7 @@ class _Archive:
         self.uri = f"{folder}/{uuid.uuid4().hex}.warc.zst"
         files, path = _open(self.uri)
         files.create_dir(path.rpartition("/")[0], recursive=True)
-        self.out, self.zstd = files.open_output_stream(path), None
+        self.out, self.zstd = files.open_output_stream(path, compression=None), None
         self.waiting, self.held, self.size, self.records = [], 0, 0, 0
 
     def add(self, data: bytes) -> None:
