@@ -367,6 +367,21 @@ def test_notices_are_found_among_other_words(spark):
     assert got == dict(enumerate(texts)) | {10: "GPL-2.0", 11: "GPL-2.0", 12: None}
 
 
+def test_close_relatives_are_told_apart(spark):
+    use = ("Copyright (c) 2020, A. Nobody\n\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following "
+           "conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, this\n   list of conditions and the following disclaimer.\n")
+    name = ("3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote products derived from\n"
+            "   this software without specific prior written permission.\n")
+    affero = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as\n"
+              "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.")
+    isc = ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\n"
+           "copyright notice and this permission notice appear in all copies.\n\nTHE SOFTWARE IS PROVIDED \"AS IS\"")
+    texts = {"BSD-2-Clause": use, "BSD-3-Clause": use + name, "AGPL-3.0": affero, "GPL-3.0": affero.replace("Affero ", ""), "ISC": isc}
+    files = [(i, f"{i}/LICENSE", text) for i, text in enumerate(texts.values())] + [(9, "9/a.c", "// SPDX-License-Identifier: BSD-2-Clause")]
+    got = {r.doc_id: r.licence for r in licences.scan_licences(frame(spark, files, "doc_id long, path string, text string")).collect()}
+    assert got == dict(enumerate(texts)) | {9: "BSD-2-Clause"}
+
+
 def test_odd_rows_do_not_crash(spark):
     docs = frame(spark, ODD)
     model = sentencepiece.read_model()

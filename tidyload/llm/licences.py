@@ -30,8 +30,14 @@ TEMPLATES = [
     ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
     ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
     ("LGPL-3.0", "This library is licensed under the GNU Lesser General Public License, version 3."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
+    ("BSD-2-Clause", "Licensed under the 2-clause BSD License."),
     ("BSD-3-Clause", "Licensed under the 3-clause BSD License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
@@ -41,6 +47,9 @@ TEMPLATES = [
 ]
 SPDX_NAMES = ["AGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-4.0", "CC-BY-NC-4.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0"]
 TEMPLATES += [(name, f"SPDX-License-Identifier: {name}") for name in SPDX_NAMES]
+# A licence that holds all of another's text and more, by that other's name; it counts if its own part is there too.
+EXTENDED = {"BSD-2-Clause": "BSD-3-Clause"}
+SURE_COSINE = 0.9
 # A file is searched when it holds one of these, around the words that match ``MARKING``.
 MARKERS = ["licens", "licenc", "copyright", "reserved", "hereby", "redistribution", "commons"]
 MARKING = r"^(licen[sc]|copyright|reserved$|hereby$|redistribution$|commons$)"
@@ -86,7 +95,8 @@ def scan_licences(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
 
     ``origin`` is ``notice`` for a notice in the file itself, ``inherited`` for the licence file of the nearest
     directory at or above it, or NULL if neither is there; licence and score are then NULL too. The best match of at least
-    ``LEAST_COSINE`` counts, among equal ones that of the first name. NULL and empty texts have no
+    ``LEAST_COSINE`` counts, among equal ones that of the first name; a licence that extends another (``EXTENDED``) is told from
+    it by the part that it adds. NULL and empty texts have no
     notice; a file without a path inherits nothing. Rows that repeat a path share its best notice. Other columns
     are left out.
     """
@@ -115,8 +125,12 @@ def scan_licences(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
         .agg(F.round(F.sum(F.col("weight") * F.col("by")), 6).alias("score")).filter(F.col("score") >= LEAST_COSINE)
     )
     matched = join_small(held.select("path", "unit"), written(scores.select("unit", "licence", "score"), "licence-scores"), ["unit"], "inner")
-    best = matched.groupBy("path").agg(F.min(F.struct((-F.col("score")).alias("less"), "licence")).alias("best"))
-    notices = written(best.select("path", F.col("best.licence").alias("own"), (-F.col("best.less")).alias("own_score")), "licence-matches")
+    sure = F.collect_set(F.when(F.col("score") >= SURE_COSINE, F.col("licence"))).alias("sure")  # at most all names
+    best = matched.groupBy("path").agg(F.min(F.struct((-F.col("score")).alias("less"), "licence")).alias("best"), sure)
+    licence = F.col("best.licence")
+    for name, longer in EXTENDED.items():
+        licence = F.when((F.col("best.licence") == name) & F.array_contains("sure", longer), longer).otherwise(licence)
+    notices = written(best.select("path", licence.alias("own"), (-F.col("best.less")).alias("own_score")), "licence-matches")
 
     folder = lambda path: F.regexp_replace(path, "/?[^/]*$", "")
     holders = notices.filter(F.col("path").rlike(LICENCE_FILE)).groupBy(folder(F.col("path")).alias("above")).agg(
