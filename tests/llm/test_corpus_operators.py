@@ -147,25 +147,27 @@ def letter_ratios(words: dict[str, tuple[int, int]]) -> dict[str, float]:
         for i in range(len(word) + 1):
             t, o = counts.get(padded[i : i + 5], (0, 0))
             counts[padded[i : i + 5]] = (t + toxic, o + ordinary)
-    levels = {5: {g: t + o for g, (t, o) in counts.items()}}
+    levels = {5: {g: (t, o, t + o) for g, (t, o) in counts.items()}}
     for size in (4, 3, 2, 1):
         longer = levels[size + 1]
-        levels[size] = {g[1:]: sum(h[1:] == g[1:] for h in longer) for g in longer}
+        levels[size] = {g[1:]: tuple(sum(h[1:] == g[1:] and n[kind] > 0 for h, n in longer.items()) for kind in range(3)) for g in longer}
 
-    def smoothed(gram, level, backoff):
-        after = [n for g, n in level.items() if g[:-1] == gram[:-1] and n]
-        return (max(level[gram] - 0.75, 0) + 0.75 * len(after) * backoff) / sum(after) if after else backoff
+    def share(gram, kind):
+        if not gram:
+            return 1 / (len(levels[1]) + 1)
+        after = {g: n[kind if len(gram) > 2 else 2] for g, n in levels[len(gram)].items() if g[:-1] == gram[:-1]}
+        taken = {g: {0: 0, 1: 1, 2: 1.5}.get(n, 2) for g, n in after.items()}
+        if not any(after.values()):
+            return share(gram[1:], kind)
+        return (after[gram] - taken[gram] + sum(taken.values()) * share(gram[1:], kind)) / sum(after.values())
 
-    def shared(gram):
-        return smoothed(gram, levels[len(gram)], shared(gram[1:])) if gram else 1 / (len(levels[1]) + 1)
-
-    by_class = [{g: n[kind] for g, n in counts.items()} for kind in (0, 1)]
-    return {g: float(np.log(smoothed(g, by_class[0], shared(g)) / smoothed(g, by_class[1], shared(g)))) for g in counts}
+    return {g: float(np.log(share(g, 0) / share(g, 1))) for g in counts}
 
 
 def test_letter_models_equal_plain_recursion(spark):
     words = {"ab": (3, 0), "abba": (1, 4), "baé": (0, 2), "aabab": (2, 1), "b": (0, 7), "𝒳b": (1, 0)}
-    rows = frame(spark, [(w, *n) for w, n in words.items()] + [("unseen", 0, 0)], "word string, toxic long, ordinary long")
+    words |= {"unseen": (0, 0), "abbb": (0, 0)}
+    rows = frame(spark, [(w, *n) for w, n in words.items()], "word string, toxic long, ordinary long")
     got = {r.gram: r.ratio for r in toxicity.group_evidence(rows).collect()}
     assert got == pytest.approx(letter_ratios(words))
 

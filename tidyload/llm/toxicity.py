@@ -1,17 +1,18 @@
 """Toxicity scores from class-conditional Kneser-Ney language models.
 
 Two character models, one of toxic and one of ordinary documents, predict each letter
-of a word from the four before it. Each class backs off to counts that both share, so
-a rare expression is judged by what is known of its parts and not by which class
-happens to be larger. A word is evidence by how far its log-likelihood ratio exceeds
-``CLEAR``; lesser differences, such as those between languages, would only add up over
-long texts. A text's evidence is the mean over its words. A logistic curve, fitted on
-a fold that no count saw, turns it into a probability.
+of a word from the four before it. Each class backs off to shorter groups of its own and
+then to counts that both share, so a rare expression is judged by what is known of its
+parts and not by which class happens to be larger.
+
+Most words of a toxic text are ordinary, and an ordinary text may quote a toxic one. Each
+kind of text is therefore a mixture of both models, with another share of toxic words. A
+text's evidence is the difference of its two log-likelihoods, divided by its number of
+words. A logistic curve, fitted on a fold that no count saw, turns it into a probability.
 
 The models are tables that Spark counts, smooths and joins, so they hold every letter
-group of every labelled document outside the held-out and the fitting fold, however
-many those are. Each different word of the corpus is judged once. The texts then only
-look up words that are evidence.
+group of the corpus, however many those are. Each different word is judged once, to a tenth.
+Most come to nothing at that, so the texts only look up the few others.
 """
 
 from __future__ import annotations
@@ -30,9 +31,12 @@ from tidyload.llm.common import fold, read, written
 from tidyload.operators.joins import join_small
 
 ORDER = 5
-DISCOUNT = 0.75
-# Log-likelihood ratio from which a word counts as toxic evidence.
-CLEAR = 2.0
+# Letter groups up to this length are counted for both classes together.
+SHARED = 2
+# Shares of toxic words that a toxic and an ordinary text are expected to hold.
+TOXIC_SHARE, ORDINARY_SHARE = 0.01, 0.002
+# Decimals of a word's evidence.
+DIGITS = 1
 # Rows of labels, letter groups or words that are broadcast; more of them are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 # Words that a task remembers before it starts anew; results do not depend on it.
@@ -40,19 +44,19 @@ MEMORY = 300_000
 FILTER_BITS = 22
 # The fold that fits the logistic curve, and the width of its bins of evidence.
 FITTING_FOLD = 1
-BIN = 0.005
+BIN = 0.0005
 WORD = re.compile(r"[^\W\d_]+")
 START, END = "^", "$"
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """``word, toxic, ordinary``: occurrences of every word in rows of ``text, toxic``, by label; a NULL label counts for neither."""
+    """``word, toxic, ordinary``: texts of each label that hold the word, from rows of ``text, toxic``; a NULL label counts for neither."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             words = {1: Counter(), 0: Counter(), None: Counter()}
             for text, toxic in zip(*b.columns, strict=True):
-                words[toxic.as_py()].update(WORD.findall(text.as_py().lower()))
+                words[toxic.as_py()].update(set(WORD.findall(text.as_py().lower())))
             found = list(words[1].keys() | words[0].keys() | words[None].keys())
             counts = [pa.array([words[kind][w] for w in found], pa.int64()) for kind in (1, 0)]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), *counts], ["word", "toxic", "ordinary"])
@@ -69,40 +73,48 @@ def letter_groups(word: str) -> Column:
 
 
 def _smoothed(n: Column, backoff: Column) -> Column:
-    """Discounted share of a group's last letter after its context, plus the discounts spread by ``backoff``."""
+    """Discounted share of a group's last letter after its context, plus the discounts spread by ``backoff``.
+
+    A count of one is discounted whole, since a single text proves little, a count of two by 1.5 and a higher one by 2.
+    """
     context = Window.partitionBy(F.expr("left(gram, length(gram) - 1)"))  # as many rows as there are letters, at most
-    total, different = F.sum(n).over(context), F.count_if(n > 0).over(context)
-    share = (F.greatest(n - DISCOUNT, F.lit(0.0)) + DISCOUNT * different * backoff) / total
-    return F.when(total > 0, share).otherwise(backoff)
+    discount = F.least(n, (n + 1) / 2, F.lit(2))
+    total = F.sum(n).over(context)
+    return F.when(total > 0, (n - discount + F.sum(discount).over(context) * backoff) / total).otherwise(backoff)
 
 
 def group_evidence(words: DataFrame) -> DataFrame:
     """``gram, ratio``: log-likelihood ratio, toxic over ordinary, of the last letter of every group after the others.
 
-    ``words`` has ``word, toxic, ordinary``; words of neither class are ignored.
+    ``words`` has ``word, toxic, ordinary``. Groups that occur only in words of neither class back off to shorter ones.
     """
-    seen = words.filter("toxic + ordinary > 0").select(F.explode(letter_groups("word")).alias("gram"), "toxic", "ordinary")
-    grams = written(seen.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "toxicity-groups")
+    seen = words.select(F.explode(letter_groups("word")).alias("gram"), "toxic", "ordinary")
+    grams = seen.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+    levels = [written(grams.withColumn("either", F.col("toxic") + F.col("ordinary")), "toxicity-groups")]
     # Continuation counts: in how many different longer groups a shorter one occurs.
-    shorter = [grams]
     for _ in range(ORDER - 1):
-        shorter.append(shorter[-1].groupBy(F.expr("substring(gram, 2)").alias("gram")).agg(F.count(F.lit(1)).alias("n")))
-    letters = shorter.pop()
-    known = letters.select("gram", _smoothed(F.col("n"), 1 / (F.count(F.lit(1)).over(Window.partitionBy(F.lit(0))) + 1)).alias("p"))
-    while shorter:
-        lower = written(known.select(F.col("gram").alias("rest"), F.col("p").alias("backoff")), "toxicity-backoff")
-        longer = shorter.pop().withColumn("rest", F.expr("substring(gram, 2)")).join(lower, "rest")
-        if shorter:
-            known = longer.select("gram", _smoothed(F.col("n"), F.col("backoff")).alias("p"))
-    both = longer.withColumn("p", _smoothed(F.col("toxic") + F.col("ordinary"), F.col("backoff")))
-    return both.select("gram", F.log(_smoothed(F.col("toxic"), F.col("p")) / _smoothed(F.col("ordinary"), F.col("p"))).alias("ratio"))
+        longer = [F.count_if(F.col(c) > 0).alias(c) for c in ("toxic", "ordinary", "either")]
+        levels.append(levels[-1].groupBy(F.expr("substring(gram, 2)").alias("gram")).agg(*longer))
+    letters = levels.pop()
+    even = 1 / (F.count(F.lit(1)).over(Window.partitionBy(F.lit(0))) + 1)  # one row per letter
+    known = letters.select("gram", _smoothed(F.col("either"), even).alias("in_toxic")).withColumn("in_ordinary", F.col("in_toxic"))
+    for size in range(2, ORDER + 1):
+        lower = written(known.select(F.col("gram").alias("rest"), F.col("in_toxic").alias("t"), F.col("in_ordinary").alias("o")), "toxicity-backoff")
+        toxic, ordinary = ("either", "either") if size <= SHARED else ("toxic", "ordinary")
+        known = levels.pop().withColumn("rest", F.expr("substring(gram, 2)")).join(lower, "rest").select(
+            "gram", _smoothed(F.col(toxic), F.col("t")).alias("in_toxic"), _smoothed(F.col(ordinary), F.col("o")).alias("in_ordinary")
+        )
+    return known.select("gram", F.log(F.col("in_toxic") / F.col("in_ordinary")).alias("ratio"))
 
 
 def word_evidence(words: DataFrame, groups: DataFrame) -> DataFrame:
-    """``word, value`` of every word whose log-likelihood ratio exceeds ``CLEAR``, and by how much."""
+    """``word, value``: how much likelier each word is in a toxic text than in an ordinary one, as a logarithm; words that round to 0 are left out."""
     parts = words.select("word", F.explode(letter_groups("word")).alias("gram"))
-    ratios = join_small(parts, groups, ["gram"], "inner", BROADCAST_ROWS).groupBy("word").agg((F.sum("ratio") - CLEAR).alias("value"))
-    return ratios.filter("value > 0")
+    ratios = join_small(parts, groups, ["gram"], "inner", BROADCAST_ROWS).groupBy("word").agg(F.sum("ratio").alias("ratio"))
+    times = F.exp(F.least("ratio", F.lit(30.0)))
+    within = lambda share: 1 - share + share * times
+    value = F.round(F.log(within(TOXIC_SHARE) / within(ORDINARY_SHARE)), DIGITS)
+    return ratios.select("word", value.alias("value")).filter("value != 0")
 
 
 def text_evidence(docs: DataFrame, evidence: DataFrame) -> DataFrame:
@@ -158,7 +170,8 @@ def fit_curve(bins: list[tuple[float, int, int]]) -> tuple[float, float]:
     if not bins:
         return 0.0, -1.0
     x, toxic, n = (np.array(v, float) for v in zip(*bins, strict=True))
-    design = np.stack([x, np.ones_like(x)], axis=1)
+    unit = np.sqrt(np.average(x * x, weights=n)) or 1.0
+    design = np.stack([x / unit, np.ones_like(x)], axis=1)
     weights = np.zeros(2)
     pull = np.array([1e-3, 1e-3])
     for _ in range(50):
@@ -167,18 +180,19 @@ def fit_curve(bins: list[tuple[float, int, int]]) -> tuple[float, float]:
         curve = (design * (n * p * (1 - p))[:, None]).T @ design + np.diag(pull)
         step = np.linalg.solve(curve, slope)
         weights += step * min(1.0, 20 / (np.abs(step).max() + 1e-9))
-    return float(weights[0]), float(weights[1])
+    return float(weights[0] / unit), float(weights[1])
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, evidence, score, predicted`` for every row of ``doc_id, text``.
 
     ``labels`` has ``doc_id, toxic``; values other than 0 and 1 teach nothing, and neither do labels of
-    fold 0. NULL and empty texts have no evidence and score as the curve does at 0. Without
+    fold 0 or documents labelled both ways. NULL and empty texts have no evidence and score as the curve does at 0. Without
     labels every text scores the same, under 0.5. Other columns are left out.
     """
     docs = docs.select("doc_id", "text")
-    known = labels.select("doc_id", "toxic").filter("toxic in (0, 1)").dropDuplicates(["doc_id"])
+    known = labels.filter("toxic in (0, 1)").groupBy("doc_id").agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("most"))
+    known = known.filter("toxic = most").drop("most")
     teaching = known.filter(~fold().isin(0, FITTING_FOLD))
     words = written(count_words(join_small(docs, teaching, ["doc_id"], "left", BROADCAST_ROWS)), "toxicity-vocabulary")
     groups = written(group_evidence(words), "toxicity-evidence")
