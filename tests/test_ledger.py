@@ -42,3 +42,20 @@ def test_statements_carry_balances_per_currency(spark):
     entries = spark.createDataFrame(rows, "entry_id long, account_id long, booked_on date, direction string, currency string, amount_minor long")
     got = {(r.currency, r.month.month): tuple(map(str, r[3:])) for r in ledger.account_statements(entries).collect()}
     assert got == {("GBP", 1): ("0.00", "10.00", "0.00", "10.00"), ("GBP", 3): ("10.00", "0.00", "0.01", "9.99"), ("EUR", 3): ("0.00", "0.05", "0.00", "0.05")}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_overdrafts_match_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    got = ledger.run_overdraft_periods(spark, path)
+    assert dict(got.dtypes)["lowest_balance"] == "decimal(38,2)"
+    assert_same_rows(got.withColumn("lowest_balance", got.lowest_balance.cast("double")), path, ledger.OVERDRAFT_PERIODS_SQL)
+
+
+def test_zero_ends_an_overdraft_and_dips_within_a_day_do_not_start_one(spark):
+    day = lambda n: dt.date(2024, 2, n)
+    rows = [(1, 1, day(1), "D", 500), (2, 1, day(3), "D", 100), (3, 1, day(6), "C", 600), (4, 1, day(7), "D", 1), (5, 2, day(2), "D", 9), (6, 2, day(2), "C", 9), (7, 3, day(9), "C", 1)]
+    entries = spark.createDataFrame(rows + rows[:1], "entry_id long, account_id long, booked_on date, direction string, value_pence long")
+    got = sorted(tuple(r) for r in ledger.overdraft_periods(entries).collect())
+    assert got == [(1, day(1), day(5), 5, Decimal("-6.00"), False), (1, day(7), day(9), 3, Decimal("-0.01"), True)]
+    assert ledger.overdraft_periods(entries.limit(0)).count() == 0

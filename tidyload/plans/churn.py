@@ -1,4 +1,4 @@
-"""Churn classifier over cleaned accounts (Spark ML).
+"""Churn classifier over cleaned accounts (Spark ML), and churn rates by group.
 
 The label comes from the raw churn flag: 'YES', 'Y', '1' mean churned and 'NO',
 'N', '0' mean stayed (case ignored); anything else is unlabelled. Features come
@@ -27,7 +27,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyload import schemas as S
+from tidyload.operators.joins import skew_safe_join
 from tidyload.plans.cleaning import clean_accounts
+from tidyload.plans.merges import UPSERT_ACCOUNTS_SQL, UPSERT_CUSTOMERS_SQL, run_upsert_accounts, run_upsert_customers
 from tidyload.sources.tables import read_table
 
 NUMERIC_FEATURES = ["balance_value", "balance_missing", "last_day", "open_day", "active_days"]
@@ -89,3 +91,38 @@ def run_churn_model(spark: SparkSession, source_dir: str) -> DataFrame:
     features = churn_features(cleaned)
     model = train_churn_model(features)
     return score_accounts(model, features)
+
+
+RATE_DIMENSIONS = ("gender", "age_from", "employment_status", "credit_card")
+
+
+def churn_rates(accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """``grouped_by``, the dimensions, ``accounts, churned, churn_rate``: churn for every combination of dimensions, with subtotals.
+
+    ``grouped_by`` names the dimensions that a row is grouped by, so a NULL elsewhere means all values. Accounts whose churn flag
+    is not understood are left out; those without a customer in ``customers`` (one row per customer_id) have NULL dimensions.
+    Accounts are counted by all dimensions first, so the subtotals add up a few groups and not the accounts again.
+    """
+    people = customers.select("customer_id", "gender", (F.floor(F.col("age") / 10) * 10).cast("int").alias("age_from"), "employment_status")
+    labelled = accounts.select("customer_id", "credit_card", churn_label(F.col("churn")).cast("int").alias("label")).filter("label is not null")
+    groups = skew_safe_join(labelled, people, "customer_id").groupBy(*RATE_DIMENSIONS).agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("left"))
+    named = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in RATE_DIMENSIONS])
+    totals = groups.cube(*RATE_DIMENSIONS).agg(named.alias("grouped_by"), F.sum("n").alias("accounts"), F.sum("left").alias("churned"))
+    return totals.filter("accounts > 0").select("grouped_by", *RATE_DIMENSIONS, "accounts", "churned", (F.col("churned") / F.col("accounts")).alias("churn_rate"))
+
+
+def run_churn_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn rates of the merged accounts by their customers' gender, age band and employment and by card holding."""
+    return churn_rates(run_upsert_accounts(spark, source_dir), run_upsert_customers(spark, source_dir))
+
+
+CHURN_RATES_SQL = f"""
+WITH accounts AS ({UPSERT_ACCOUNTS_SQL}), customers AS ({UPSERT_CUSTOMERS_SQL}),
+r AS (
+  SELECT c.gender, CAST(floor(c.age / 10.0) * 10 AS INTEGER) AS age_from, c.employment_status, a.credit_card, upper(a.churn) IN ('YES', 'Y', '1') AS gone
+  FROM accounts a LEFT JOIN customers c ON a.customer_id = c.customer_id WHERE upper(a.churn) IN ('YES', 'Y', '1', 'NO', 'N', '0'))
+SELECT concat_ws(',', CASE WHEN grouping(gender) = 0 THEN 'gender' END, CASE WHEN grouping(age_from) = 0 THEN 'age_from' END,
+                 CASE WHEN grouping(employment_status) = 0 THEN 'employment_status' END, CASE WHEN grouping(credit_card) = 0 THEN 'credit_card' END) AS grouped_by,
+       gender, age_from, employment_status, credit_card, count(*) AS accounts, count(*) FILTER (gone) AS churned, avg(CAST(gone AS INTEGER)) AS churn_rate
+FROM r GROUP BY CUBE (gender, age_from, employment_status, credit_card) HAVING count(*) > 0
+"""

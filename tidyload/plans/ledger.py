@@ -1,7 +1,8 @@
-"""Account balances checked against the general ledger, and monthly statements from it."""
+"""Account balances checked against the general ledger; monthly statements and overdrafts from it."""
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -95,3 +96,53 @@ SELECT account_id, currency, month, CAST((closing - i + o) AS DECIMAL(30,2)) / 1
        CAST(o AS DECIMAL(30,2)) / 100 AS money_out, CAST(closing AS DECIMAL(30,2)) / 100 AS closing_balance
 FROM c
 """
+
+
+def overdraft_periods(entries: DataFrame) -> DataFrame:
+    """``account_id, from_date, to_date, days, lowest_balance, still_open``: unbroken runs of days with a balance below zero.
+
+    Entries sent twice count once; entries without account, day or amount, or with a direction other than C and D,
+    are left out. A balance holds until the account's next entry, at most to the ledger's last day, where a
+    period still below zero stays open. Entries are summed per day first, so an account's windows run over
+    its days with entries, however many entries those have.
+    """
+    usable = entries.distinct().filter("direction in ('C', 'D')").dropna(subset=["account_id", "booked_on", "value_pence"])
+    pence = F.col("value_pence").cast("decimal(20,0)")
+    daily = usable.groupBy("account_id", "booked_on").agg(F.sum(F.when(F.col("direction") == "C", pence).otherwise(-pence)).alias("net"))
+    days = Window.partitionBy("account_id").orderBy("booked_on")
+    so_far = days.rowsBetween(Window.unboundedPreceding, 0)
+    balances = daily.select(
+        "account_id", "booked_on", F.sum("net").over(so_far).cast("decimal(36,0)").alias("balance"), F.lead("booked_on").over(days).alias("next")
+    )
+    # Days below zero follow each other unless a day at or above zero lies between, so the count of those numbers the periods.
+    periods = balances.withColumn("period", F.count_if(F.col("balance") >= 0).over(so_far)).filter("balance < 0").groupBy("account_id", "period").agg(
+        F.min("booked_on").alias("from_date"), F.max(F.coalesce(F.date_sub("next", 1), F.lit(dt.date.max))).alias("until"), F.min("balance").alias("lowest")
+    )
+    last = usable.agg(F.max("booked_on")).scalar()
+    return periods.withColumn("to_date", F.least("until", last)).select(
+        "account_id", "from_date", "to_date", (F.date_diff("to_date", "from_date") + 1).alias("days"),
+        (F.col("lowest") * F.lit(Decimal("0.01"))).cast("decimal(38,2)").alias("lowest_balance"), (F.col("to_date") == last).alias("still_open"),
+    )
+
+
+def run_overdraft_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every overdraft of every account in the ledger."""
+    return overdraft_periods(read_table(spark, source_dir, "ledger_entries"))
+
+
+# The balance of every single day, without the shortcut over days that have no entries.
+OVERDRAFT_PERIODS_SQL = """
+WITH e AS (
+  SELECT account_id, booked_on, sum(CASE direction WHEN 'C' THEN value_pence ELSE -value_pence END) AS net
+  FROM (SELECT DISTINCT * FROM ledger_entries)
+  WHERE direction IN ('C', 'D') AND account_id IS NOT NULL AND booked_on IS NOT NULL AND value_pence IS NOT NULL GROUP BY ALL),
+l AS (SELECT max(booked_on) AS last FROM e),
+a AS (SELECT account_id, min(booked_on) AS first FROM e GROUP BY account_id),
+d AS (SELECT account_id, CAST(unnest(generate_series(first, last, INTERVAL 1 DAY)) AS DATE) AS day FROM a, l),
+b AS (SELECT d.account_id, day, sum(coalesce(net, 0)) OVER (PARTITION BY d.account_id ORDER BY day) AS balance
+      FROM d LEFT JOIN e ON d.account_id = e.account_id AND day = booked_on),
+r AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY account_id ORDER BY day) AS INTEGER) AS run FROM b WHERE balance < 0)
+SELECT account_id, min(day) AS from_date, max(day) AS to_date, count(*) AS days,
+       CAST(min(balance) AS DECIMAL(30,2)) / 100 AS lowest_balance, max(day) = (SELECT last FROM l) AS still_open
+FROM r GROUP BY account_id, run
+"""
