@@ -186,8 +186,10 @@ def test_toxicity_learns_words(spark):
     got = {r.doc_id: r for r in toxicity.score_toxicity(frame(spark, rows + [(5_000, None)]), frame(spark, labels, "doc_id long, toxic int")).collect()}
     right = [got[i].predicted == t for i, t in labels if t is not None]
     assert np.mean(right) > 0.95 and 0 <= got[5_000].score < 0.5
-    none = toxicity.score_toxicity(frame(spark, rows[:3]), frame(spark, [], "doc_id long, toxic int")).collect()
-    assert {r.predicted for r in none} == {0}
+    both_ways = [(i, t) for i in range(3) for t in (0, 1)]
+    for nothing in ([], both_ways):
+        none = toxicity.score_toxicity(frame(spark, rows[:3]), frame(spark, nothing, "doc_id long, toxic int")).collect()
+        assert [r.predicted for r in none] == [0, 0, 0] and len({r.score for r in none}) == 1
 
 
 def _groups(sets: dict, percent: int) -> dict:
