@@ -74,3 +74,9 @@ def test_hot_account_is_spread_over_many_tasks(spark, sf01):
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert parts > 1
+
+
+def test_double_submits_hold_no_file_split_in_memory(spark, sf01):
+    """Rows are dealt over the shuffle partitions before any grouping, which would fold next to nothing."""
+    before, _, scan = plan(relations.run_suspected_double_submits(spark, sf01)).partition("REPARTITION_BY_NUM")
+    assert "HashAggregate" in before and "Scan" in scan and "Aggregate" not in scan

@@ -172,10 +172,14 @@ def double_submits(cleaned: DataFrame) -> DataFrame:
     payment submitted again under a new id only shows up here. Rows with a NULL
     in any of the four columns or in the id are left out. The grouping keys
     include the date and amount, so even the busiest account spreads over many
-    groups, and partial aggregation folds repeats map-side.
+    groups. Ids seldom repeat, so grouping the rows where they are read would
+    hold a whole file split in memory and fold next to nothing: they are dealt
+    over all shuffle partitions first.
     """
     keys = ["account_id", "transaction_type", "amount", "transaction_date"]
+    partitions = int(cleaned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = cleaned.filter(F.col("transaction_id").isNotNull()).dropna(subset=keys)
+    rows = rows.repartition(partitions, *keys, "transaction_id")
     per_id = rows.groupBy(*keys, "transaction_id").agg(F.count(F.lit(1)).alias("__n"))
     groups = per_id.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("transaction_ids"), F.sum("__n").cast("bigint").alias("rows")
