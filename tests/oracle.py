@@ -6,19 +6,28 @@ import datetime
 import glob
 import math
 import os
+from collections.abc import Sequence
+from decimal import Decimal
 
 import duckdb
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 
-def duckdb_frame(source_dir: str, sql: str) -> pd.DataFrame:
+def duckdb_frame(source_dir: str, sql: str, exact: Sequence[str] = ()) -> pd.DataFrame:
+    """The result of a query; decimals become floats, except in the columns ``exact``."""
     con = duckdb.connect()
     for path in glob.glob(os.path.join(source_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    if exact:
+        sql = f"SELECT * REPLACE ({', '.join(f'CAST({c} AS VARCHAR) AS {c}' for c in exact)}) FROM ({sql})"
+    result = con.execute(sql).df()
+    for c in exact:
+        result[c] = result[c].map(lambda v: None if pd.isna(v) else Decimal(v)).astype(object)
+    return result
 
 
 def _norm(v):
@@ -34,6 +43,9 @@ def _norm(v):
         if (v.hour, v.minute, v.second, v.microsecond) == (0, 0, 0, 0):
             return (1, v.strftime("%Y-%m-%d"))
         return (1, v.strftime("%Y-%m-%d %H:%M:%S.%f"))
+    if isinstance(v, Decimal):
+        text = f"{v:f}"
+        return (1, text.rstrip("0").rstrip(".") if "." in text else text)
     if isinstance(v, datetime.date):
         return (1, v.isoformat())
     if isinstance(v, (list, tuple)):
@@ -62,8 +74,9 @@ def spark_rows(df: DataFrame) -> list[tuple]:
 
 
 def assert_same_rows(df: DataFrame, source_dir: str, sql: str) -> None:
-    """Multiset equality of rows; floats compared to six significant digits."""
-    expected = duckdb_frame(source_dir, sql)
+    """Multiset equality of rows; floats compared to six significant digits, decimals to the last one."""
+    decimals = [f.name for f in df.schema if isinstance(f.dataType, T.DecimalType)]
+    expected = duckdb_frame(source_dir, sql, decimals)
     assert list(expected.columns) == df.columns, (list(expected.columns), df.columns)
     got = spark_rows(df)
     want = rows_of(expected)
